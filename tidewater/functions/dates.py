@@ -10,10 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with one- or two-digit month and day, and hour:minute.
-SALES_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
-SALES_TIME_PATTERN = r"^\d{1,2}:\d{2}$"
+SALES_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+SALES_TIME_PATTERN = r"^[0-9]{1,2}:[0-9]{2}\z"
 # Year-month-day with a four-digit year and one- or two-digit month and day.
-ISO_DAY_PATTERN = r"^\d{4}-\d{1,2}-\d{1,2}$"
+ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # The three long English renderings of a date.
 LONG_DATE_STYLES = ("EEEE, MMMM d, yyyy", "EEEE, dd.MM.yy", "EEEE, dd MMMM yyyy")
@@ -37,7 +37,7 @@ def parse_iso_day(c) -> Column:
     ``try_to_date`` with an explicit pattern is used rather than a cast, which would
     accept a bare year such as ``2021``."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def day_range(start, end) -> Column:
