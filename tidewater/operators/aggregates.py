@@ -43,10 +43,10 @@ def attach(df: DataFrame, single_row: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(single_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
 
 
-def unpivot(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value") -> DataFrame:
-    """Long form (name, value) of the listed numeric columns, NaN read as NULL."""
+def unpivot(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value", keep=()) -> DataFrame:
+    """Long form (keep..., name, value) of the listed numeric columns, NaN as NULL."""
     pairs = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in cols)
-    long = df.selectExpr(f"stack({len(cols)}, {pairs}) AS ({name}, {value})")
+    long = df.selectExpr(*[f"`{k}`" for k in keep], f"stack({len(cols)}, {pairs}) AS ({name}, {value})")
     return long.withColumn(value, finite(value))
 
 
