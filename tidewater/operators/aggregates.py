@@ -123,35 +123,44 @@ def kernel_density(df: DataFrame, col: str, points: int = 100) -> DataFrame:
 
 
 def correlation_pairs(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair over rows where both are present.
-
-    One aggregate computes, per pair, the co-moments on the shared rows; the ratio is
-    guarded so a constant column gives NULL instead of a division error."""
-    aggs = []
+    """Pearson correlation of every ordered pair over rows where both are present
+    (NaN counts as missing); NULL with fewer than two such rows or a constant column.
+
+    Values are first shifted by their column means (one small aggregate), which keeps
+    the sums below free of cancellation. Each row then yields one (pair, x, y) entry
+    per unordered pair, summed per pair with map-side partial aggregation, so the
+    shuffle holds one row per pair and task whatever the row count."""
+    shift = df.agg(*[F.avg(finite(c)).alias(c) for c in cols]).first()  # one row
+    vals = {c: finite(c) - F.lit(float(shift[c] if shift[c] is not None else 0.0)) for c in cols}
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    for i, (a, b) in enumerate(pairs):
-        x, y = finite(a), finite(b)
-        both = x.isNotNull() & y.isNotNull()
-        xs, ys = F.when(both, x), F.when(both, y)
-        aggs += [
-            F.count(xs).alias(f"n{i}"),
-            F.avg(xs).alias(f"mx{i}"),
-            F.avg(ys).alias(f"my{i}"),
-            F.covar_pop(xs, ys).alias(f"c{i}"),
-            F.var_pop(xs).alias(f"vx{i}"),
-            F.var_pop(ys).alias(f"vy{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        den = F.sqrt(F.col(f"vx{i}") * F.col(f"vy{i}"))
-        corr = F.when((F.col(f"n{i}") >= 2) & (den > 0), F.col(f"c{i}") / den)
-        if a == b:
-            corr = F.when((F.col(f"n{i}") >= 2) & (den > 0), F.lit(1.0))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), corr.alias("corr")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*rows)))
+    entries = F.array(
+        *[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), vals[a].alias("x"), vals[b].alias("y")) for a, b in pairs]
+    )
+    long = df.select(F.inline(entries)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    sums = long.groupBy("a", "b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("x").alias("sx"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy"),
+        F.sum(F.col("x") * F.col("x")).alias("sxx"),
+        F.sum(F.col("y") * F.col("y")).alias("syy"),
+    )
+    n = F.col("n").cast("double")
+    mx, my = F.col("sx") / n, F.col("sy") / n
+    vx = F.col("sxx") / n - mx * mx
+    vy = F.col("syy") / n - my * my
+    cov = F.col("sxy") / n - mx * my
+    # A constant column leaves only rounding noise in its variance.
+    varies = (vx > F.col("sxx") / n * 1e-12) & (vy > F.col("syy") / n * 1e-12)
+    corr = F.when((F.col("n") >= 2) & varies, F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(cov / F.sqrt(vx * vy)))
+    stats = sums.select("a", "b", corr.alias("corr"))
+    grid = df.sparkSession.createDataFrame(
+        [(a, b) for a in cols for b in cols], "col_a string, col_b string"
+    )
+    key_a = F.when(F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("col_a")) <= F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("col_b")), F.col("col_a")).otherwise(F.col("col_b"))
+    key_b = F.when(key_a == F.col("col_a"), F.col("col_b")).otherwise(F.col("col_a"))
+    keyed = grid.select("col_a", "col_b", key_a.alias("a"), key_b.alias("b"))
+    return keyed.join(F.broadcast(stats), ["a", "b"], "left").select("col_a", "col_b", "corr")
 
 
 def profile(df: DataFrame, cols: list[str]) -> DataFrame:
