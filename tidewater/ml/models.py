@@ -37,15 +37,14 @@ def income_label(col: str = "income") -> F.Column:
 
 def categorical_stages(cols: list[str], prefix: str = "oh_") -> list:
     """Index each category (sorted values, unseen kept) and one-hot it with every level."""
-    idx = [
-        StringIndexer(inputCol=c, outputCol=f"ix_{c}", stringOrderType="alphabetAsc", handleInvalid="keep")
-        for c in cols
-    ]
+    idx = StringIndexer(
+        inputCols=cols, outputCols=[f"ix_{c}" for c in cols], stringOrderType="alphabetAsc", handleInvalid="keep"
+    )
     ohe = OneHotEncoder(
         inputCols=[f"ix_{c}" for c in cols], outputCols=[f"{prefix}{c}" for c in cols], dropLast=False,
         handleInvalid="keep",
     )
-    return idx + [ohe]
+    return [idx, ohe]
 
 
 def census_features(train: DataFrame, df: DataFrame, scale_all: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
@@ -98,8 +97,8 @@ def logistic(
         elasticNetParam=1.0 if l1 else 0.0,
         standardization=False,
         fitIntercept=intercept,
-        maxIter=200,
-        tol=1e-8,
+        maxIter=100,
+        tol=1e-6,
     )
 
 
