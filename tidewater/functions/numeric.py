@@ -34,3 +34,18 @@ def math_features(c, name: str) -> list[Column]:
         F.when(x >= 0, F.sqrt(x)).alias(f"{name}_sqrt"),
         F.when(x > 0, F.log(x)).alias(f"{name}_log"),
     ]
+
+
+def array_mean(c, convert=None, places: int | None = None) -> Column:
+    """Mean of an array's elements after an optional per-element conversion; NULL for
+    an empty or NULL array."""
+    arr = _col(c)
+    if convert is not None:
+        arr = F.transform(arr, convert)
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
+    mean = F.try_divide(total, F.size(arr).cast("double"))
+    return F.round(mean, places) if places is not None else mean
+
+
+def fahrenheit_to_celsius(x: Column) -> Column:
+    return (x - 32) * 5.0 / 9.0

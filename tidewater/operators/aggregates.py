@@ -191,3 +191,22 @@ def profile(df: DataFrame, cols: list[str]) -> DataFrame:
         "p75",
         "max",
     )
+
+
+def filtered_total(df: DataFrame, predicate, value: str) -> DataFrame:
+    """Sum of the non-negative ``value`` over rows matching ``predicate``; 0 when none."""
+    rows = df.where(predicate & (F.col(value) >= 0))
+    return rows.agg(F.coalesce(F.sum(value), F.lit(0)).alias("total"))
+
+
+def component_totals(df: DataFrame, items: str, multiplier=1) -> DataFrame:
+    """Quantities of (name, quantity, unit) items over all rows' item arrays, summed
+    per name and unit and multiplied; the name gets an upper-case first letter only."""
+    flat = df.select(F.inline(items))
+    name = F.concat(F.upper(F.substring("name", 1, 1)), F.substring("name", 2, 1 << 30))
+    return flat.groupBy(name.alias("name"), "unit").agg((F.sum("quantity") * F.lit(multiplier)).alias("quantity"))
+
+
+def repeated_values(df: DataFrame, col: str) -> DataFrame:
+    """Values seen more than once, ascending, with their count."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1).orderBy(col)

@@ -52,3 +52,42 @@ def classify_by_terms(
 def left_join_fill(base: DataFrame, other: DataFrame, on: list[str], fill: dict) -> DataFrame:
     """Every base row kept; missing measures from ``other`` take their defaults."""
     return base.join(other, on, "left").fillna(fill)
+
+
+def locate_members(items: DataFrame, key: str, containers: DataFrame, container: str, members: str, order: str) -> DataFrame:
+    """Each item with the first container (by ``order``) whose ``members`` array holds
+    its key, else NULL. The arrays are exploded and reduced to one row per member
+    before the join, so an item meets one candidate row."""
+    exploded = containers.select(F.col(container), F.col(order).alias("_order"), F.explode(members).alias(key))
+    first = exploded.groupBy(key).agg(F.min_by(F.col(container), F.col("_order")).alias(container))
+    return items.join(first, key, "left")
+
+
+def pair_by_rank(left: DataFrame, right: DataFrame, left_order: str, right_order: str) -> DataFrame:
+    """Sort both sides and pair rows by position (``pos`` from 1); no pairs at all
+    when the sides differ in size. Positions come from range-bucketed running counts,
+    not a global window; ``*_order`` must be unique within each side."""
+    from tidewater.operators.windows import global_row_number
+
+    same_size = left.count() == right.count()
+    lp = global_row_number(left, left_order, "pos")
+    rp = global_row_number(right, right_order, "pos")
+    lp = lp.select("pos", *[F.col(c).alias(f"left_{c}") for c in left.columns])
+    rp = rp.select("pos", *[F.col(c).alias(f"right_{c}") for c in right.columns])
+    paired = lp.join(rp, "pos")
+    return paired if same_size else paired.where(F.lit(False))
+
+
+def align_columns(left: DataFrame, right: DataFrame, id_col: str) -> DataFrame:
+    """Side-by-side columns of two projections of the same rows, matched on an id."""
+    return left.join(right, id_col, "inner")
+
+
+def stack_and_sum(frames: list[DataFrame], key: str) -> DataFrame:
+    """Union of frames with different measure columns, summed per key; a measure that
+    is missing everywhere for a key sums to 0."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    measures = [c for c in out.columns if c != key]
+    return out.groupBy(key).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in measures])

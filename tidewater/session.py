@@ -20,6 +20,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     text must not depend on where the job runs) and make this package importable in
     the Python workers that run its Arrow-batched functions."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # Runtime re-planning: coalesce small shuffle partitions, broadcast sides whose
+    # measured size is small, and split partitions of hot join keys.
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     ship_package(spark)
     return spark
 

@@ -38,4 +38,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite ``path`` with headered CSV; one file only on request (that funnels
     all rows through one task, so it is for small outputs)."""
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
+    (
+        out.write.mode("overwrite")
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

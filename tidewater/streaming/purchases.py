@@ -73,3 +73,41 @@ def latest_per_window(changelog: DataFrame) -> DataFrame:
     return changelog.groupBy("product_key", "window_start").agg(
         F.max_by("amount_of_purchases", "batch_id").alias("amount_of_purchases")
     )
+
+
+def read_avro_topic(spark, servers: str, topic: str, value_schema_json: str) -> DataFrame:
+    """Purchases from a topic with a string key and an Avro value of the given schema
+    (needs the Kafka and Avro connectors on the classpath). The record time is the
+    message timestamp."""
+    from pyspark.sql.avro.functions import from_avro
+
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", "earliest")
+        .option("failOnDataLoss", "false")
+        .load()
+    )
+    rec = from_avro(F.col("value"), value_schema_json).alias("p")
+    return raw.select(rec, F.col("timestamp").alias("event_time"), F.col("timestamp").alias("received_at")).select(
+        "p.*", "event_time", "received_at"
+    )
+
+
+def write_alert_topic(alerts: DataFrame, servers: str, topic: str, value_schema_json: str, checkpoint: str):
+    """Alerts keyed by product id with an Avro value (window_start, amount), update mode."""
+    from pyspark.sql.avro.functions import to_avro
+
+    out = alerts.select(
+        F.col("product_key").alias("key"),
+        to_avro(F.struct("window_start", "amount_of_purchases"), value_schema_json).alias("value"),
+    )
+    return (
+        out.writeStream.format("kafka")
+        .outputMode("update")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )

@@ -78,3 +78,14 @@ def run_update(stream: DataFrame, out: str, checkpoint: str) -> None:
 def read_update_log(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The appended update log, ``batch_id`` included (empty when nothing was emitted)."""
     return lake.read_or_empty(spark, out, schema)
+
+
+def write_stream(stream: DataFrame, mode: str = "append", fmt: str = "console", **options):
+    """Start a streaming query with the given output mode and sink; the console sink
+    prints whole values."""
+    writer = stream.writeStream.outputMode(mode).format(fmt)
+    if fmt == "console":
+        writer = writer.option("truncate", False)
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    return writer.start()
