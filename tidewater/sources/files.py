@@ -9,8 +9,18 @@ from pyspark.sql.types import StructType
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",", encoding="utf-8") -> DataFrame:
     """Headered delimited text. Types come from ``schema``; they are inferred (an
-    extra pass over the data) only when no schema is given."""
-    reader = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+    extra pass over the data) only when no schema is given.
+
+    An unquoted empty field reads as NULL and a quoted ``""`` as the empty string,
+    the way ``write_csv`` writes them: with Spark's default ``nullValue`` of ``""``
+    both would come back NULL, so the null marker is set to a NUL character that
+    never occurs in text exports."""
+    reader = (
+        spark.read.option("header", True)
+        .option("sep", sep)
+        .option("encoding", encoding)
+        .option("nullValue", "\u0000")
+    )
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
