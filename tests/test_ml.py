@@ -188,6 +188,47 @@ def test_dbscan_brute_force(spark, sf001):
         assert got == _dbscan_brute(rows, eps, ms)
 
 
+def test_dbscan_repeated_locations_and_chains(spark):
+    rng = random.Random(11)
+    rows = [(i, 0.0, 0.0) for i in range(1, 301)]  # one location holding most rows
+    rows += [(1000 + i, 0.03 * i, 1.0) for i in range(60)]  # a chain crossing many cells
+    rows += [(2000 + i, rng.uniform(-3, 3), rng.uniform(-3, 3)) for i in range(150)]
+    rows += [(3000, 0.04, 0.0), (3001, 5.0, 5.0), (3002, 5.0, 5.04)]  # border point, a pair, noise nearby
+    pts = spark.createDataFrame(rows, "id long, px double, py double")
+    for eps, ms in ((0.05, 2), (0.05, 3), (0.2, 5)):
+        got = {r.id: (r.cluster, r.is_core) for r in clustering.dbscan(pts, "id", "px", "py", eps, ms).collect()}
+        assert got == _dbscan_brute(rows, eps, ms)
+
+
+def test_connected_components_against_union_find(spark):
+    from tidewater.operators.graph import connected_components
+
+    rng = random.Random(5)
+    nodes = list(range(1, 401))
+    edges = [(i, i + 1) for i in range(100, 199)]  # a long path
+    edges += [(rng.choice(nodes), rng.choice(nodes)) for _ in range(150)]
+    parent = {n: n for n in nodes}
+
+    def find(a):
+        while parent[a] != a:
+            a = parent[a]
+        return a
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for n in nodes:
+        want.setdefault(find(n), []).append(n)
+    want = {n: min(group) for group in want.values() for n in group}
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node long")
+    edge_df = spark.createDataFrame(edges, "src long, dst long")
+    for limit in (0, 10_000):  # distributed rounds, then union-find on the driver
+        got = connected_components(node_df, edge_df, local_edge_limit=limit)
+        assert {r.node: r.component for r in got.collect()} == want
+
+
 def test_one_hot_and_codes(spark, odd):
     people = spark.read.parquet(os.path.join(odd, "census_people.parquet"))
     codes = {(r.column_name, r.value): r.code for r in census.census_label_codes(spark, odd).collect()}

@@ -55,3 +55,11 @@ def clear_partitions(spark: SparkSession, path: str, schema: StructType, column:
     empty = spark.createDataFrame([], data_schema)
     for value in values:
         empty.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library wrote earlier in the same run (round tables of
+    iterative jobs); never called on paths that came from callers or settings."""
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
