@@ -53,11 +53,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this must be set (HDFS, S3, ...): checkpoints, stream state and
     intermediate tables live there so they survive lost executors. Only when it is
-    unset, as in a local test session, a private folder is created and registered.
+    unset in a local-mode session, as in tests, a private folder is created and
+    registered; on a cluster an unset folder is an error, since a folder on one
+    machine is invisible to the executors and lost with that machine.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach (HDFS, S3, ...)")
         path = tempfile.mkdtemp(prefix="tidewater-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

@@ -37,9 +37,15 @@ def create_empty(spark: SparkSession, path: str, schema: StructType) -> None:
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Overwrite exactly the partitions present in ``df``; others stay."""
+    """Overwrite exactly the partitions present in ``df``; others stay.
+
+    The rows are rebalanced on the partition column first, so each partition value
+    is written by few tasks (few files per day rather than one per task and day);
+    adaptive execution splits a value holding a large share of the rows across
+    several tasks and merges small ones."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
