@@ -30,6 +30,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def describe(spark: SparkSession, path: str) -> DataFrame:
+    """Columns of the stored table at ``path`` with their types and comments, as the
+    writer stored them in the Parquet schema."""
+    fields = spark.read.parquet(path).schema.fields
+    rows = [(f.name, f.dataType.simpleString(), f.metadata.get("comment")) for f in fields]
+    return spark.createDataFrame(rows, "column_name string, data_type string, comment string")
+
+
 def create_empty(spark: SparkSession, path: str, schema: StructType) -> None:
     """Create an empty table when it does not exist yet."""
     if not exists(spark, path):
