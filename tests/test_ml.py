@@ -198,6 +198,9 @@ def test_dbscan_repeated_locations_and_chains(spark):
     for eps, ms in ((0.05, 2), (0.05, 3), (0.2, 5)):
         got = {r.id: (r.cluster, r.is_core) for r in clustering.dbscan(pts, "id", "px", "py", eps, ms).collect()}
         assert got == _dbscan_brute(rows, eps, ms)
+    # The same clusters when the cell graph goes through the distributed rounds.
+    spread = clustering.dbscan(pts, "id", "px", "py", 0.05, 2, local_edge_limit=0)
+    assert {r.id: (r.cluster, r.is_core) for r in spread.collect()} == _dbscan_brute(rows, 0.05, 2)
 
 
 def test_connected_components_against_union_find(spark):
