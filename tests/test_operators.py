@@ -143,3 +143,47 @@ def test_quantize_and_ssim(spark):
     q = {(r.y, r.x): (r.b, r.g, r.r) for r in quantize(table(img), labels).collect()}
     left = np.floor(img[:, :5].reshape(-1, 3).mean(0)).astype(int)
     assert q[(0, 0)] == tuple(left) and q[(11, 4)] == tuple(left)
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    """Stands in for a SparkContext: master URL, settings and checkpoint folder."""
+
+    def __init__(self, master, values):
+        self.master = master
+        self.values = values
+        self.folder = None
+
+    def getConf(self):
+        return _Conf(self.values)
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, path):
+        self.folder = path
+
+
+class _Session:
+    def __init__(self, context):
+        self.sparkContext = context
+
+
+def test_shared_folder_is_required_on_a_cluster():
+    from tidewater.session import shared_dir
+
+    with pytest.raises(ValueError):
+        shared_dir(_Session(_Context("yarn", {})))
+    given = _Context("yarn", {"spark.checkpoint.dir": "hdfs://warehouse/work"})
+    assert shared_dir(_Session(given)) == "hdfs://warehouse/work"
+    assert given.folder == "hdfs://warehouse/work"
+    local = _Context("local[2]", {})
+    path = shared_dir(_Session(local))
+    assert os.path.isdir(path) and local.folder == path
