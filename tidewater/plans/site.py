@@ -9,7 +9,7 @@ from tidewater.operators.aggregates import counts_with_share
 from tidewater.operators.ranking import top_k
 from tidewater.operators.relational import classify_by_terms, last_by_user_join, lookup
 from tidewater.session import prepare, read_table, run_dir
-from tidewater.sources.files import write_csv
+from tidewater.sources.files import read_csv, write_csv
 
 # Regions and their city terms, in priority order.
 REGION_TERMS = [
@@ -65,7 +65,7 @@ def visit_purchase_funnel(spark: SparkSession, tables_dir: str, output: str | No
     out = funnel_rows(_hits(spark, tables_dir))
     path = output or run_dir(spark, "visit-purchase-funnel")
     write_csv(out, path)
-    return spark.read.schema("user_id bigint, source string, category string").option("header", True).csv(path)
+    return read_csv(spark, path, "user_id bigint, source string, category string")
 
 
 def search_keyword_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
