@@ -2,8 +2,8 @@
 
 A window with no ``partitionBy`` moves every row into one task. Here rows are first
 collapsed to distinct ordering values with their counts, those are cut into range
-buckets, each bucket is summed in its own task, and per-bucket offsets (one row per
-bucket) are added back. A single value holding a third of all rows is one row after
+buckets (by quantile bounds, or by range partitioning for text), each bucket is summed
+in its own task, and per-bucket offsets (one row per bucket) are added back. A single value holding a third of all rows is one row after
 the first aggregate, so hot values cannot skew the buckets.
 """
 
@@ -11,10 +11,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKETS = 64
 
 
+def _bucketed(counts: DataFrame, order_col: str, group: list[str], descending: bool, buckets: int) -> DataFrame:
+    """``counts`` with ``_bucket``: contiguous ranges of the ordering, numbered in order.
+
+    For numeric and date-time orderings the bucket is computed from bounds
+    (approximate quantiles per group, one small row per group), so it is a function of
+    the row's value alone and stays the same however often the rows are recomputed.
+    Other orderings use Spark's range partitioning and its partition number."""
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    dtype = counts.schema[order_col].dataType
+    if buckets <= 1:
+        return counts.withColumn("_bucket", F.lit(0))
+    if not isinstance(dtype, (T.NumericType, T.DateType, T.TimestampType)):
+        ranged = counts.repartitionByRange(buckets, *[F.col(g) for g in group], order)
+        return ranged.withColumn("_bucket", F.spark_partition_id())
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*group).agg(F.percentile_approx(order_col, probs, 10_000).alias("_bounds"))
+    if not group:  # one row of bounds, joined to every row
+        group_key = ["_all"]
+        counts, bounds = counts.withColumn("_all", F.lit(1)), bounds.withColumn("_all", F.lit(1))
+    else:
+        group_key = group
+    keyed = counts.join(F.broadcast(bounds), group_key).drop("_all")
+    v = F.col(order_col)
+    if descending:  # nulls last
+        bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(F.size(F.filter("_bounds", lambda b: b > v)))
+    else:  # nulls first
+        bucket = F.when(v.isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda b: b < v)))
+    return keyed.withColumn("_bucket", bucket).drop("_bounds")
+
+
 def running_totals(
     counts: DataFrame,
     order_col: str,
@@ -27,8 +58,7 @@ def running_totals(
     ``order_col`` comes at or before this row's (one row per distinct value expected)."""
     group = group or []
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = counts.repartitionByRange(buckets, *[F.col(g) for g in group], order)
-    ranged = ranged.withColumn("_bucket", F.spark_partition_id())
+    ranged = _bucketed(counts, order_col, group, descending, buckets)
     inner = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for m in measures:
         ranged = ranged.withColumn(f"_in_{m}", F.sum(m).over(inner))
