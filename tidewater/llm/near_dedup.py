@@ -147,7 +147,9 @@ def components(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Data
     clusters = _clusters(bodies)
     members = stored(clusters.join(bodies.select(F.col("body").alias("node"), "key", "size"), "node"), "cluster-members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    texts = docs.select(row_key().alias("key"), "text").join(members.select("key", "component", F.col("node").alias("body")), "key")
+    # Members grow with the corpus, so this join shuffles at every size.
+    wanted = members.select("key", "component", F.col("node").alias("body")).hint("merge")
+    texts = docs.select(row_key().alias("key"), "text").join(wanted, "key")
     loaded = texts.select("component", "body", "text").mapInArrow(sets, "component long, body long, size long, shingles binary")
     own = F.pmod("body", "blocks").cast("int")
     placed = (
