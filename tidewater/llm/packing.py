@@ -34,16 +34,17 @@ COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def cuts(positions: list[int], penalties: list[int], size: int) -> list[int]:
     """The cheapest choice of ``positions`` (ascending, after 0) to end sequences at. The
     last one is always chosen; neighbours lie at most ``size`` apart."""
-    at, cost, back = [0, *positions], [0], [0]
+    # level_i = cost_i + p_i, so that level_j = penalty_j + size + min(level_i).
+    at, level, back = [0, *positions], [0], [0]
     queue = deque([0])
-    for j in range(1, len(at)):
-        while at[queue[0]] < at[j] - size:
+    for j, (place, penalty) in enumerate(zip(positions, penalties), 1):
+        while at[queue[0]] < place - size:
             queue.popleft()
         i = queue[0]
-        cost.append(penalties[j - 1] + size - at[j] + cost[i] + at[i])
+        now = penalty + size + level[i]
+        level.append(now)
         back.append(i)
-        level = cost[j] + at[j]
-        while queue and cost[queue[-1]] + at[queue[-1]] >= level:
+        while queue and level[queue[-1]] >= now:
             queue.pop()
         queue.append(j)
     chosen, j = [], len(at) - 1
@@ -55,16 +56,19 @@ def cuts(positions: list[int], penalties: list[int], size: int) -> list[int]:
 
 def _places(ids: np.ndarray, doc_ends: np.ndarray, closes: np.ndarray, size: int) -> tuple[list[int], list[int]]:
     """Positions where a sequence may end, with their penalties: documents' and sentences'
-    ends, and every ``size`` ids where those lie further apart."""
-    sentence = np.flatnonzero(closes[ids]) + 1
-    ends = np.union1d(sentence, doc_ends)
+    ends, and in steps of a sixteenth of ``size`` where those lie further apart."""
+    penalty = np.full(len(ids) + 1, INSIDE_CUT, np.int16)
+    penalty[1:][closes[ids]] = SENTENCE_CUT
+    penalty[doc_ends] = 0
+    ends = np.flatnonzero(penalty < INSIDE_CUT)
+    ends = ends[ends > 0]
     gaps = np.diff(ends, prepend=0)
-    inside = [np.arange(e - g + size, e, size) for e, g in zip(ends[gaps > size].tolist(), gaps[gaps > size].tolist())]
-    ends = np.union1d(ends, np.concatenate(inside)) if inside else ends
-    penalty = np.full(len(ends), INSIDE_CUT)
-    penalty[np.isin(ends, sentence)] = SENTENCE_CUT
-    penalty[np.isin(ends, doc_ends)] = 0
-    return ends.tolist(), penalty.tolist()
+    step = max(1, size // 16)
+    wide = gaps > step
+    inside = [np.arange(e - g + step, e, step) for e, g in zip(ends[wide].tolist(), gaps[wide].tolist())]
+    if inside:
+        ends = np.sort(np.concatenate((ends, *inside)))
+    return ends.tolist(), penalty[ends].tolist()
 
 
 def pack(docs: DataFrame, tokenizer: str, size: int = 1024, end_id: int = 0) -> DataFrame:

@@ -13,8 +13,8 @@ import re
 import numpy as np
 
 MEMORY = 800_000
-_RUNS = re.compile(r"\s\s")
-_MARKS = re.compile(r"(?:[^\w\s]|_)[.,]")
+#: A full stop or comma that closes a group of marks, which is encoded as one.
+_MARKS = re.compile(r"[.,](?<=(?:[^\w\s]|_)[.,])")
 _TOGETHER = 2000
 
 
@@ -63,8 +63,10 @@ class WordEncoder:
     def _pieces(self, text: str) -> list[str] | None:
         """The text cut at white space and before single full stops and commas, or None
         where a cut could change its ids."""
-        if "\0" in text or any(t in text for t in self.special) or (self.spaced and _RUNS.search(text)):
+        if "\0" in text or any(t in text for t in self.special):
             return None
+        if self.spaced and len(text.split()) != text.count(" ") + text.count("\n") + 1:
+            return None  # white space in runs, at an end, or of another kind
         marks = not _MARKS.search(text)
         if self.spaced:
             if marks:
@@ -113,7 +115,7 @@ class WordEncoder:
         out = []
         for text, pieces, ids in zip(texts, cut, found):
             if pieces is None:
-                out.append(self._whole([text])[0])
+                out.append(self._whole([text or ""])[0])
             elif None in ids:
                 out.append(b"".join([self.known[w] if x is None else x for w, x in zip(pieces, ids)]))
             else:
