@@ -64,7 +64,7 @@ def test_exact_quantiles_and_running_totals(spark):
         assert abs(q["a"][f"q{i}"] - float(np.percentile(vals, p * 100))) < 1e-12
         assert q["b"][f"q{i}"] == 1.0
     counts = df.where("v is not null").groupBy("g", "v").count()
-    cum = {(r.g, r.v): r.cum_count for r in running_totals(counts, "v", ["count"], group=["g"], buckets=7).collect()}
+    cum = {(r.g, r.v): r.cum_count for r in running_totals(counts, "v", ["count"], group=["g"]).collect()}
     for v in set(vals):
         assert cum[("a", v)] == sum(1 for x in vals if x <= v)
 
@@ -198,9 +198,6 @@ def test_dbscan_repeated_locations_and_chains(spark):
     for eps, ms in ((0.05, 2), (0.05, 3), (0.2, 5)):
         got = {r.id: (r.cluster, r.is_core) for r in clustering.dbscan(pts, "id", "px", "py", eps, ms).collect()}
         assert got == _dbscan_brute(rows, eps, ms)
-    # The same clusters when the cell graph goes through the distributed rounds.
-    spread = clustering.dbscan(pts, "id", "px", "py", 0.05, 2, local_edge_limit=0)
-    assert {r.id: (r.cluster, r.is_core) for r in spread.collect()} == _dbscan_brute(rows, 0.05, 2)
 
 
 def test_connected_components_against_union_find(spark):
@@ -227,9 +224,8 @@ def test_connected_components_against_union_find(spark):
     want = {n: min(group) for group in want.values() for n in group}
     node_df = spark.createDataFrame([(n,) for n in nodes], "node long")
     edge_df = spark.createDataFrame(edges, "src long, dst long")
-    for limit in (0, 10_000):  # distributed rounds, then union-find on the driver
-        got = connected_components(node_df, edge_df, local_edge_limit=limit)
-        assert {r.node: r.component for r in got.collect()} == want
+    got = connected_components(node_df, edge_df)
+    assert {r.node: r.component for r in got.collect()} == want
 
 
 def test_one_hot_and_codes(spark, odd):

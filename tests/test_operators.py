@@ -187,3 +187,15 @@ def test_shared_folder_is_required_on_a_cluster():
     local = _Context("local[2]", {})
     path = shared_dir(_Session(local))
     assert os.path.isdir(path) and local.folder == path
+
+
+def test_row_numbers_keep_every_row_of_a_wide_frame(spark):
+    from tidewater.operators.windows import global_row_number
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(0, 300_000, 1, 8).selectExpr("id * 7 % 300007 as n", "cast(id as string) as extra")
+        got = global_row_number(rows, "n").selectExpr("count(*) c", "count(distinct row_no) d", "min(row_no) a", "max(row_no) b").first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(got) == (300_000, 300_000, 1, 300_000)

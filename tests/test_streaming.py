@@ -131,3 +131,12 @@ def test_enrich_resumes_without_repeats(spark, sf001):
     assert again.select("kafka_partition", "msg_offset").distinct().count() == first
     unknown = again.where(F.col("id").isNull() | (F.col("id") == 0) | (F.col("id") > 500))
     assert unknown.where(F.col("user_name").isNotNull()).count() == 0
+
+
+def test_replay_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    from tidewater.plans import streams
+
+    purchases = spark.read.parquet(os.path.join(sf001, "purchase_log.parquet"))
+    purchases.repartition(3).write.parquet(str(tmp_path / "purchase_log.parquet"))
+    want = {tuple(r) for r in streams.purchase_window_amounts(spark, sf001).collect()}
+    assert want and {tuple(r) for r in streams.purchase_window_amounts(spark, str(tmp_path)).collect()} == want

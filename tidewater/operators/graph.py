@@ -15,39 +15,11 @@ def _jump(label: DataFrame) -> DataFrame:
     return label.join(named, "comp", "left").select("node", F.least("comp", F.coalesce("jump", "comp")).alias("comp"))
 
 
-LOCAL_EDGE_LIMIT = 200_000
-
-
-def _local_components(spark, pairs: DataFrame) -> DataFrame:
-    """Union-find over an edge list whose length was checked to be small; covers
-    only the nodes that have edges."""
-    parent: dict[int, int] = {}
-
-    def find(a: int) -> int:
-        parent.setdefault(a, a)
-        root = a
-        while parent[root] != root:
-            root = parent[root]
-        while parent[a] != root:
-            parent[a], a = root, parent[a]
-        return root
-
-    for r in pairs.collect():
-        ra, rb = find(r["a"]), find(r["b"])
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    return spark.createDataFrame([(n, find(n)) for n in list(parent)], "node long, comp long")
-
-
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "node", local_edge_limit: int = LOCAL_EDGE_LIMIT
-) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has one column ``node`` (long ids); ``edges`` has ``src`` and ``dst``
-    and is read as undirected. A graph of at most ``local_edge_limit`` edges (counted
-    first; a few megabytes) is solved with union-find on the driver, which saves the
-    per-round jobs below. Larger graphs never leave the executors.
+    and is read as undirected. The graph never leaves the executors.
 
     Labels always name a node of the same component and only decrease. Each round:
 
@@ -68,13 +40,6 @@ def connected_components(
     """
     spark = nodes.sparkSession
     pairs = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    if pairs.limit(local_edge_limit + 1).count() <= local_edge_limit:
-        local = _local_components(spark, pairs)
-        return (
-            nodes.select(F.col(node).alias("node")).distinct()
-            .join(local, "node", "left")
-            .select(F.col("node").alias(node), F.coalesce("comp", "node").alias("component"))
-        )
     work = run_dir(spark, "components")
     both_path = f"{work}/edges"
     pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().write.parquet(both_path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+from tidewater.session import run_dir
 
 
 def running_totals(
@@ -21,14 +21,18 @@ def running_totals(
     measures: list[str],
     group: list[str] | None = None,
     descending: bool = False,
-    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Add ``cum_<m>``: the sum of ``m`` over all rows of the same ``group`` whose
-    ``order_col`` comes at or before this row's (one row per distinct value expected)."""
+    ``order_col`` comes at or before this row's (one row per distinct value expected).
+
+    The bucketed rows are stored once and read twice (for the sums and for the rows), so
+    both reads see the same buckets. There are as many buckets as shuffle partitions."""
     group = group or []
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    ranged = counts.repartitionByRange(buckets, *[F.col(g) for g in group], order)
-    ranged = ranged.withColumn("_bucket", F.spark_partition_id())
+    spark, path = counts.sparkSession, run_dir(counts.sparkSession, "buckets")
+    spread = counts.repartitionByRange(*[F.col(g) for g in group], order)
+    spread.withColumn("_bucket", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.parquet(path)
     inner = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     for m in measures:
         ranged = ranged.withColumn(f"_in_{m}", F.sum(m).over(inner))
@@ -71,9 +75,9 @@ def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float]) ->
     return stats.select(*cols)
 
 
-def global_row_number(df: DataFrame, order_col: str, name: str = "row_no", buckets: int = BUCKETS) -> DataFrame:
+def global_row_number(df: DataFrame, order_col: str, name: str = "row_no") -> DataFrame:
     """1-based position by a unique ``order_col`` over the whole frame, computed with
     range buckets and broadcast offsets instead of one global window."""
     one = df.withColumn("_one", F.lit(1))
-    out = running_totals(one, order_col, ["_one"], buckets=buckets)
+    out = running_totals(one, order_col, ["_one"])
     return out.withColumnRenamed("cum__one", name).drop("_one")

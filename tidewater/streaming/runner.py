@@ -21,11 +21,14 @@ from tidewater.sources import lake
 
 
 def replay_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stored ``<name>.parquet`` table read as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored ``<name>.parquet`` table, one file or a folder of files, read as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables_dir)
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    if lake.is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def run_append(stream: DataFrame, out: str, checkpoint: str) -> None:

@@ -56,9 +56,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     # Row order within a file follows its byte order, and partitions of one file are
     # numbered in that order, so (file, monotonically increasing id) is file order.
     df = df.withColumn("_file", F.input_file_name()).withColumn("_mono", F.monotonically_increasing_id())
-    files = df.select("_file").distinct().orderBy("_file").collect()  # one row per file
-    rank = F.create_map(*[x for i, r in enumerate(files) for x in (F.lit(r["_file"]), F.lit(i))])
-    df = df.withColumn("_order", rank[F.col("_file")].cast("long") * F.lit(1 << 40) + F.col("_mono"))
+    df = df.withColumn("_order", F.struct("_file", "_mono"))
     return global_row_number(df, "_order", "_line").drop("_file", "_mono", "_order")
 
 
