@@ -24,7 +24,7 @@ class LanguageModels:
     def __init__(self, models: dict[str, CharacterModel]):
         self.names, self.models = list(models), list(models.values())
         self.keys = np.unique(np.concatenate([m.levels[0][0] for m in self.models])) if models else np.zeros(0, np.uint64)
-        self.bits = self._bits(self.keys)
+        self.bits = self._bits(self.keys) if models else np.zeros((0, 0), np.float32)
         #: Mean and spread of each language's bits per character on its own n-grams,
         #: against which unlikely texts are rejected.
         self.usual = []

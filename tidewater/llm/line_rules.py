@@ -104,8 +104,10 @@ def judge(docs: DataFrame, host: str = "source", min_left: float = MIN_LEFT, **l
         .groupBy("key")
         .agg(F.collect_set(F.struct("l.line", "chars")).alias("common"))
     )
-    counts = text_counts(rows.withColumn("text", F.col("row.text")))
-    judged = counts.join(found, "key", "left").withColumn("common", F.coalesce("common", F.expr("array()")))
+    # Stored, since a filter on the verdict would else be pushed into the counting and
+    # repeat it for every word.
+    counts = text_counts(rows.select("key", F.col("row.text").alias("text"))).dropDuplicates(["key"])
+    judged = rows.join(stored(counts, "text-counts"), "key").join(found, "key", "left").withColumn("common", F.coalesce("common", F.expr("array()")))
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     common_chars = F.aggregate("common", F.lit(0).cast("long"), lambda s, x: s + x["chars"])
     left = F.length("row.text") - common_chars
