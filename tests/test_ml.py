@@ -125,6 +125,17 @@ def test_census_classifier_accuracy(spark, data_root):
     assert scored.where("probability < 0 or probability > 1").count() == 0
 
 
+def test_saved_income_model_scores_stored_rows(spark, sf001, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    scored = census.census_income_classifier(spark, sf001, str(tmp_path / "model"))
+    people = spark.read.parquet(os.path.join(sf001, "census_people.parquet"))
+    again = PipelineModel.load(str(tmp_path / "model")).transform(people)
+    again = {r.person_id: r.p for r in again.select("person_id", models.positive_probability(again).alias("p")).collect()}
+    want = {r.person_id: r.probability for r in scored.collect()}
+    assert want and all(abs(again[i] - p) < 1e-9 for i, p in want.items())
+
+
 def test_kernel_svm_accuracy(spark, data_root):
     sf = os.path.join(data_root, "sf0.1")
     pred = census.census_kernel_svm(spark, sf)

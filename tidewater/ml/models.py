@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
 from tidewater.ml.metrics import regression_metrics
-from tidewater.ml.prep import standardize
 from tidewater.operators.windows import running_totals
 
 CENSUS_NUMERIC = ["age", "schooling_num", "capital_gain", "capital_loss", "hours_per_week"]
@@ -47,20 +46,28 @@ def categorical_stages(cols: list[str], prefix: str = "oh_") -> list:
     return [idx, ohe]
 
 
+def scaling_stage(train: DataFrame, cols: list[str]) -> SQLTransformer:
+    """Adds ``<column>_z``, scaled by the mean and population deviation of ``train``.
+    The statistics are part of the stage, so a saved pipeline scales new rows alike."""
+    stats = train.select(*[f(c) for c in cols for f in (F.avg, F.stddev_pop)]).first()
+    numbers = ["double(NULL)" if x is None else f"double('{x}')" for x in stats]
+    scaled = [f"try_divide(`{c}` - {m}, {s}) AS `{c}_z`" for c, m, s in zip(cols, numbers[::2], numbers[1::2])]
+    return SQLTransformer(statement=f"SELECT *, {', '.join(scaled)} FROM __THIS__")
+
+
 def census_features(train: DataFrame, df: DataFrame, scale_all: bool = False) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """Scaled numeric columns (training statistics) plus one-hot categories, as a
     ``features`` vector. With ``scale_all`` the assembled vector is also centred and
-    scaled with training statistics. Returns the fitted pipeline and both frames."""
-    tr = standardize(train, train, CENSUS_NUMERIC)
-    al = standardize(train, df, CENSUS_NUMERIC)
+    scaled with training statistics. Returns the fitted pipeline, which takes unscaled
+    rows, and both frames."""
     assembler = VectorAssembler(
         inputCols=[f"{c}_z" for c in CENSUS_NUMERIC] + [f"oh_{c}" for c in CENSUS_CATEGORICAL],
         outputCol="raw_features" if scale_all else "features",
         handleInvalid="keep",
     )
-    stages = categorical_stages(CENSUS_CATEGORICAL) + [assembler]
-    model = Pipeline(stages=stages).fit(tr)
-    tr_f, al_f = model.transform(tr), model.transform(al)
+    stages = [scaling_stage(train, CENSUS_NUMERIC), *categorical_stages(CENSUS_CATEGORICAL), assembler]
+    model = Pipeline(stages=stages).fit(train)
+    tr_f, al_f = model.transform(train), model.transform(df)
     if scale_all:
         tr_f, al_f = _scale_vectors(tr_f, al_f, "raw_features", "features")
     return model, tr_f, al_f

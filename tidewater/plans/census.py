@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +68,10 @@ def fit_income_classifier(spark: SparkSession, tables_dir: str):
 
 
 def census_income_classifier(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Test-row probabilities of earning more than 50K; the fitted model is saved for
-    scoring new rows."""
+    """Test-row probabilities of earning more than 50K. The fitted model is saved in
+    ``model_dir``, a new folder, as one ``PipelineModel`` that scores census rows as stored."""
     pipeline, model, scored = fit_income_classifier(spark, tables_dir)
-    target = model_dir or run_dir(spark, "census-income-model")
-    pipeline.write().overwrite().save(f"{target}/features")
-    model.write().overwrite().save(f"{target}/logistic")
+    PipelineModel([*pipeline.stages, model]).save(model_dir or run_dir(spark, "census-income-model"))
     return scored
 
 
