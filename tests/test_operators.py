@@ -126,7 +126,11 @@ def test_quantize_and_ssim(spark):
             "image_id int, y int, x int, b int, g int, r int",
         )
 
-    got = ssim(table(img), table(noisy)).first()["ssim"]
+    found = ssim(table(img), table(noisy)).first()
+    got = found["ssim"]
+    assert found["windows"] == (h - 6) * (w - 6)
+    # A window with a missing pixel does not count.
+    assert ssim(table(img), table(noisy).where("not (y = 0 and x = 0)")).first()["windows"] == (h - 6) * (w - 6) - 1
     c1, c2, k = (0.01 * 255) ** 2, (0.03 * 255) ** 2, 7
     vals = []
     for ch in range(3):

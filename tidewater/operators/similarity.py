@@ -34,6 +34,7 @@ def most_similar(ratings: DataFrame, probes: list[int], user="user_id", item="mo
         .where(F.col(user) != F.col("probe_user_id"))
         .groupBy("probe_user_id", user)
         .agg(F.sum(F.col("r") * F.col("pr")).alias("dot"))
+        .where(F.col("dot") > 0)  # others score 0 at most, as do users with only zero ratings
     )
     probe_norm = norms.select(F.col(user).alias("probe_user_id"), F.col("norm").alias("pnorm"))
     scored = dots.join(norms, user).join(probe_norm, "probe_user_id").select(

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tidewater.functions import text
 from tidewater.functions.dates import day_range, parse_iso_day
 from tidewater.operators.aggregates import word_counts
+from tidewater.operators.relational import pair_by_rank
+from tidewater.operators.windows import global_row_number
 from tidewater.session import prepare, read_table
 
 
@@ -102,6 +104,22 @@ def impute_age_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def name_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every second contact paired with one of the others by the alphabetical position of
+    their names; the last of an odd number of contacts stays out."""
+    people = _contacts(spark, tables_dir).select("contact_id", "full_name")
+    n = people.count()
+    numbered = global_row_number(people, "contact_id", "number").where(F.col("number") <= n - n % 2)
+    # The id makes equal names distinct, which positions need.
+    first, second = (
+        numbered.where(F.col("number") % 2 == odd).select(F.struct("full_name", "contact_id").alias("person")) for odd in (1, 0)
+    )
+    pairs = pair_by_rank(first, second, "person", "person")
+    return pairs.select(
+        F.col("pos").alias("position"), F.col("left_person.full_name").alias("first_name"), F.col("right_person.full_name").alias("second_name")
+    )
+
+
 # Reference SQL (DuckDB).
 HONORIFIC_SQL = """
 SELECT contact_id,
@@ -162,6 +180,15 @@ SELECT contact_id, phone, valid,
 FROM p
 """
 
+NAME_PAIRS_SQL = """
+WITH n AS (SELECT contact_id, full_name, row_number() OVER (ORDER BY contact_id) AS k, count(*) OVER () AS total
+           FROM person_contacts),
+p AS (SELECT k % 2 AS side, full_name, row_number() OVER (PARTITION BY k % 2 ORDER BY full_name, contact_id) AS position
+      FROM n WHERE k <= total - total % 2)
+SELECT a.position, a.full_name AS first_name, b.full_name AS second_name
+FROM p a JOIN p b ON a.position = b.position AND a.side = 1 AND b.side = 0
+"""
+
 NOTE_WORD_COUNTS_SQL = """
 WITH t AS (SELECT unnest(string_split(note, ' ')) AS token FROM person_contacts WHERE note IS NOT NULL)
 SELECT token, count(*) AS occurrences FROM t WHERE token <> '' GROUP BY token
