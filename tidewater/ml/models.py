@@ -163,29 +163,17 @@ def gradient_descent_logistic(
     alpha: float = 0.25,
     iterations: int = 500,
     start: float = 1.0,
-    local_limit: int = 1_000_000,
 ) -> list[tuple[int, float, list[float]]]:
     """Full-batch descent without intercept; returns (step, log loss, weights used).
 
-    Rows sharing a feature vector are first collapsed on Spark into (x, rows,
-    positives), an exact rewrite of every sum the descent needs. When the distinct
-    vectors are few (integer-valued features have a bounded domain) the steps run on
-    that summary with numpy; otherwise every step is one Spark aggregate over the
-    checkpointed summary and only the weights travel to the driver."""
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("npos"))
-    grouped = grouped.checkpoint()
-    distinct = grouped.count()
-    if distinct <= local_limit:
-        rows = grouped.collect()  # bounded by local_limit distinct vectors
-        x = np.array([[r[c] for c in cols] for r in rows], dtype=float).reshape(len(rows), len(cols))
-        n = np.array([r["n"] for r in rows], dtype=float)
-        pos = np.array([r["npos"] for r in rows], dtype=float)
-        return _descend_local(x, n, pos, alpha, iterations, start)
-    grouped.cache()
+    Rows sharing a feature vector are first collapsed into (x, rows, positives), an
+    exact rewrite of every sum the descent needs. Every step is one aggregate over
+    that summary, and only the weights travel to the driver."""
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("npos")).cache()
     total = grouped.agg(F.sum("n")).first()[0]
     wts = [start] * len(cols)
     out = []
-    for step in range(iterations):
+    for step in range(iterations if total else 0):
         margin = sum(F.col(c) * F.lit(wv) for c, wv in zip(cols, wts))
         h = 1.0 / (1.0 + F.exp(-margin))
         loss = -(F.col("npos") * F.log(h) + (F.col("n") - F.col("npos")) * F.log(1.0 - h))
@@ -197,20 +185,6 @@ def gradient_descent_logistic(
     return out
 
 
-def _descend_local(x, n, pos, alpha, iterations, start):
-    total = n.sum()
-    w = np.full(x.shape[1], float(start))
-    out = []
-    with np.errstate(divide="ignore", invalid="ignore"):
-        for step in range(iterations):
-            h = 1.0 / (1.0 + np.exp(-(x @ w)))
-            loss = -(pos * np.log(h) + (n - pos) * np.log(1.0 - h)).sum() / total
-            out.append((step, float(loss), [float(v) for v in w]))
-            grad = x.T @ (n * h - pos)
-            w = w - alpha * 2.0 * grad / total
-    return out
-
-
 # ---------------------------------------------------------------- regression
 
 
