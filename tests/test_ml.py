@@ -211,6 +211,27 @@ def test_dbscan_repeated_locations_and_chains(spark):
         assert got == _dbscan_brute(rows, eps, ms)
 
 
+def test_geocoded_blocks_at_one_place_share_a_cluster(spark, sf001):
+    got = {r.block_id: (r.cluster, r.is_core) for r in housing.geocoded_clusters(spark, sf001).collect()}
+    blocks = spark.read.parquet(os.path.join(sf001, "geocoded_blocks.parquet")).toPandas()
+    there = np.isfinite(blocks[["latitude", "longitude"]].to_numpy(dtype=float)).all(1)
+    xy = blocks.loc[there, ["latitude", "longitude"]].to_numpy(dtype=float)
+    xy = (xy - xy.mean(0)) / xy.std(0)
+    want = dict.fromkeys(blocks["block_id"].tolist(), (None, False))
+    want |= _dbscan_brute([(i, *p) for i, p in zip(blocks.loc[there, "block_id"].tolist(), xy)], 0.05, 2)
+    assert got == want
+
+
+def test_dbscan_joins_dense_cells_two_apart(spark):
+    rng = random.Random(2)
+    rows = [(i, rng.uniform(0, 1), rng.uniform(0, 1) * (i % 3)) for i in range(1500)]
+    rows += [(5000 + i, 3 + rng.uniform(0, 0.05), 0.0) for i in range(40)] + [(6000 + i, 3.22 + rng.uniform(0, 0.05), 0.0) for i in range(40)]
+    pts = spark.createDataFrame(rows, "id long, px double, py double")
+    for eps, ms in ((0.2, 5), (0.18, 30)):
+        got = {r.id: (r.cluster, r.is_core) for r in clustering.dbscan(pts, "id", "px", "py", eps, ms).collect()}
+        assert got == _dbscan_brute(rows, eps, ms)
+
+
 def test_connected_components_against_union_find(spark):
     from tidewater.operators.graph import connected_components
 

@@ -194,6 +194,17 @@ def housing_dbscan_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dbscan_summary(housing_dbscan(spark, tables_dir))
 
 
+def geocoded_clusters(spark: SparkSession, tables_dir: str, eps: float = 0.05, min_samples: int = 2) -> DataFrame:
+    """Density clusters of geocoded blocks, many of which share the geocoder's default
+    place. Blocks without finite coordinates belong to no cluster."""
+    blocks = read_table(prepare(spark), tables_dir, "geocoded_blocks")
+    placed = blocks.where("abs(latitude) < double('inf') and abs(longitude) < double('inf')")
+    points = clustering.standardized_points(placed, "block_id", ["latitude", "longitude"])
+    found = clustering.dbscan(points, "block_id", "latitude", "longitude", eps, min_samples)
+    out = blocks.select("block_id").join(found, "block_id", "left")
+    return out.select("block_id", "cluster", F.coalesce("is_core", F.lit(False)).alias("is_core"))
+
+
 def dbscan_summary(labels: DataFrame) -> DataFrame:
     """Number of clusters (noise excluded) and number of noise points."""
     return labels.agg(F.count_distinct("cluster").alias("clusters"), F.count_if(F.col("cluster").isNull()).alias("noise"))

@@ -106,6 +106,30 @@ def user_lookup(spark: SparkSession, tables_dir: str, ids=(0, 1, 7, 250, 500, 50
     return lookup(users, "id", list(ids), ["user_name", "user_age"])
 
 
+def import_logs(spark: SparkSession, purchase_log: str, visit_log: str) -> DataFrame:
+    """Both exported text logs as one table ``(log, user_id, value)``, one row per line.
+
+    Purchases are JSON objects; visits are a user id, a comma and the traffic source up to
+    the end of the line. The header line of each file is skipped. A source loses white
+    space at its end and is NULL if nothing is left."""
+
+    def lines(path: str) -> DataFrame:
+        # No text holds the separator, so the reader only drops headers and splits lines.
+        return spark.read.schema("line string").option("header", True).option("sep", "\x01").option("quote", "").csv(path)
+
+    bought = lines(purchase_log).select(F.from_json("line", "user_id string, category string").alias("r"))
+    purchases = bought.select(
+        F.lit("purchase").alias("log"), F.col("r.user_id").try_cast("bigint").alias("user_id"), F.col("r.category").alias("value")
+    )
+    source = F.regexp_replace(F.regexp_extract("line", "^[^,]*,(.*)", 1), r"(?U)\s+\z", "")
+    visits = lines(visit_log).select(
+        F.lit("visit").alias("log"),
+        F.substring_index("line", ",", 1).try_cast("bigint").alias("user_id"),
+        F.nullif(source, F.lit("")).alias("value"),
+    )
+    return purchases.unionByName(visits)
+
+
 # Reference SQL (DuckDB).
 TOP_VISITORS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id) AS INTEGER) AS rank, user_id, count(*) AS hits
