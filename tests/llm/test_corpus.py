@@ -111,6 +111,15 @@ def test_repeated_passages_against_all_windows(spark):
     assert {r.doc_id: {p for s in r.spans for p in range(s.start, s.end)} for r in found} == covered
 
 
+def test_long_texts_repeat_nothing_at_the_borders_of_their_parts(spark):
+    part, rng = repeated_spans.PART_BYTES, random.Random(8)
+    alone, copied = ("".join(rng.choices("abcdefgh ", k=2 * part + 5000)) for _ in range(2))
+    rows = [(1, alone), (2, copied), (3, copied[part - 300 : part + 500])]
+    docs = frame(spark, rows)
+    found = repeated_spans.repeated(docs).join(docs.select("doc_id", near_dedup.row_key().alias("key")), "key").collect()
+    assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {2: [(part - 300, part + 500)], 3: [(0, 800)]}
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_and_packing_round_trip(spark, tmp_path, name):
     from tokenizers import Tokenizer

@@ -33,16 +33,18 @@ SUFFIX = "head long, tail long, key long, first int, last int"
 
 
 def _parts(batches: Iterator[pa.RecordBatch], reach: int) -> Iterator[tuple]:
-    """Texts in parts of about ``PART_BYTES``: batch, bytes, offsets, and where the part
-    begins in its text. A longer text comes in several parts that overlap by ``reach``."""
+    """Texts in parts of about ``PART_BYTES``: batch, bytes, offsets, where the part begins
+    in its text, and below which byte of the part passages begin that are its own. A longer
+    text comes in several parts that overlap by ``reach``; a passage that begins in the
+    overlap belongs to the later one."""
     for batch in slices(batches, "text", PART_BYTES):
         data, offsets = utf8(batch.column("text"))
         if len(data) <= 2 * PART_BYTES or batch.num_rows > 1:
-            yield batch, data, offsets, 0
+            yield batch, data, offsets, 0, len(data)
             continue
         for a in range(0, max(1, len(data) - reach), PART_BYTES):
             part = data[a : a + PART_BYTES + reach]
-            yield batch, part, np.array([0, len(part)]), a
+            yield batch, part, np.array([0, len(part)]), a, len(part) if a + len(part) == len(data) else PART_BYTES
 
 
 def _anchors(data: np.ndarray) -> np.ndarray:
@@ -60,7 +62,7 @@ def _anchors(data: np.ndarray) -> np.ndarray:
 
 def _suffixes(min_bytes: int):
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets, base in _parts(batches, min_bytes + SPACING):
+        for batch, data, offsets, base, own in _parts(batches, min_bytes + SPACING):
             ends = offsets[1:]
             whole = np.diff(offsets) >= min_bytes
             if not whole.any():
@@ -68,7 +70,7 @@ def _suffixes(min_bytes: int):
             change = np.zeros(len(data) + 1, np.int8)
             change[offsets[:-1][whole]] += 1
             change[ends[whole] - min_bytes + 1] -= 1
-            start = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8))
+            start = np.flatnonzero(np.cumsum(change[:-1], dtype=np.int8)[:own])
             anchor = _anchors(data)[start]
             new = np.flatnonzero((np.diff(anchor, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
             first, last, anchor = start[new], start[np.append(new[1:], len(start)) - 1], anchor[new]
@@ -147,13 +149,13 @@ def _passages(min_bytes: int):
     """Every single passage of the marked suffixes, as a suffix of its own."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets, base in _parts(batches, min_bytes + SPACING):
+        for batch, data, offsets, base, own in _parts(batches, min_bytes + SPACING):
             starts, texts = [], []
             for k, marks in enumerate(batch.column("marks").to_pylist()):
                 size = offsets[k + 1] - offsets[k]
                 for mark in marks:
                     if mark["differs"]:
-                        a, b = max(mark["first"] - base, 0), min(mark["last"] - base, size - min_bytes)
+                        a, b = max(mark["first"] - base, 0), min(mark["last"] - base, size - min_bytes, own - 1)
                         starts.append(np.arange(a, b + 1) + offsets[k])
                         texts.append(np.full(max(b + 1 - a, 0), k))
             if not starts:
