@@ -65,6 +65,11 @@ def test_repeated_words_and_common_lines(spark):
     assert all(menu not in r.text for r in line_rules.without_common_lines(judged).collect())
 
 
+def test_a_line_is_common_on_hosts_of_any_size(spark):
+    pages = [(i, ("menu of the host\n" if i < 25 else "") + " ".join(words(i, 9))) for i in range(600)]
+    assert [r.n_docs for r in line_rules.common_lines(frame(spark, pages)).collect()] == [25]
+
+
 def test_longest_rule_wins(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/x/", "allow"), ("a.com", "/x/y", "allow")]
     urls = ["http://c.A.com/x/1", "https://b.a.com/x/?q", "http://a.com/x/yz", "http://ba.com/x/", "http://a.com", "a.com/x/", None, ""]

@@ -11,7 +11,6 @@ BLANKS = " \t\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_DOCUMENTS = 20
-MIN_SHARE = 0.05
 MIN_LEFT = 0.3
 
 # Words of three-word windows that occur again in the same text. Each window's hash is
@@ -72,16 +71,12 @@ def _lines(docs: DataFrame, host: str) -> DataFrame:
     return spread.select("key", "body", "host", F.explode_outer("lines").alias("at")).select("key", "body", "host", "at.*")
 
 
-def common_lines(
-    docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE
-) -> DataFrame:
+def common_lines(docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Hashes of the lines that a host repeats: in at least ``min_documents`` documents
-    of different text and in ``min_share`` of all the host's texts."""
+    of different text, however many documents the host has."""
     lines = _lines(carried(docs), host)
-    texts = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("body")).distinct().groupBy("host").agg(F.count("*").alias("n"))
     counted = lines.select("host", "line", "body").distinct().groupBy("host", "line").agg(F.count("*").alias("n_docs"))
-    often = counted.where(F.col("n_docs") >= min_documents).alias("c").join(texts.alias("t"), F.expr("c.host <=> t.host"))
-    return often.where(F.col("n_docs") >= min_share * F.col("n")).select("c.host", "line", "n_docs")
+    return counted.where((F.col("n_docs") >= min_documents) & F.col("line").isNotNull())
 
 
 def judge(docs: DataFrame, host: str = "source", min_left: float = MIN_LEFT, **limits) -> DataFrame:
