@@ -70,6 +70,13 @@ def test_a_line_is_common_on_hosts_of_any_size(spark):
     assert [r.n_docs for r in line_rules.common_lines(frame(spark, pages)).collect()] == [25]
 
 
+def test_common_lines_count_as_often_as_they_stand(spark):
+    menu, others = " ".join(words(90, 30)), [" ".join(words(91 + k, 30)) for k in range(3)]
+    pages = [(i, "\n".join([menu, others[0], menu, others[1], menu, others[2], " ".join(words(i, 20))])) for i in range(25)]
+    judged = line_rules.judge(frame(spark, pages + pages[:2])).select("row.doc_id", "common_chars", "base_failed", "kept").collect()
+    assert {tuple(r)[1:] for r in judged} == {(3 * len(menu) + sum(map(len, others)), False, False)} and len(judged) == 27
+
+
 def test_longest_rule_wins(spark):
     rules = [("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/x/", "allow"), ("a.com", "/x/y", "allow")]
     urls = ["http://c.A.com/x/1", "https://b.a.com/x/?q", "http://a.com/x/yz", "http://ba.com/x/", "http://a.com", "a.com/x/", None, ""]

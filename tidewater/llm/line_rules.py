@@ -32,6 +32,13 @@ sort_array(transform(
   v -> v & (shiftleft(1L, bits) - 1)))
 """
 
+# Equal lines are neighbours after sorting, so the distance between the last ones of two
+# groups is how often the line stands in the text.
+COUNTED = """
+transform(ends, (e, k) -> struct(
+  get(lines, e).line as line, get(lines, e).chars as chars, e - coalesce(get(ends, k - 1), -1) as times))
+"""
+
 
 def _has_word(line: Column) -> Column:
     return F.btrim(line, F.lit(BLANKS)) != ""
@@ -62,13 +69,18 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame, host: str) -> DataFrame:
-    """Each distinct line of each document: hash of its normalised form, and characters."""
+    """Each distinct line of each document: hash of its normalised form, characters, and
+    how many ``times`` it stands there."""
     lines = F.filter(F.split(F.coalesce(F.col("row.text"), F.lit("")), "\n"), _has_word)
     hashed = F.transform(
         lines, lambda x: F.struct(F.xxhash64(F.lower(F.btrim(x, F.lit(BLANKS)))).alias("line"), F.length(x).alias("chars"))
     )
-    spread = docs.select("key", F.xxhash64("row.text").alias("body"), F.col(f"row.{host}").alias("host"), hashed.alias("lines"))
-    return spread.select("key", "body", "host", F.explode_outer("lines").alias("at")).select("key", "body", "host", "at.*")
+    spread = (
+        docs.select("key", F.xxhash64("row.text").alias("body"), F.col(f"row.{host}").alias("host"), F.sort_array(hashed).alias("lines"))
+        .withColumn("ends", F.expr("filter(transform(lines, (x, i) -> i), i -> not (get(lines, i + 1) <=> get(lines, i)))"))
+        .withColumn("counted", F.expr(COUNTED))
+    )
+    return spread.select("key", "body", "host", F.explode_outer("counted").alias("at")).select("key", "body", "host", "at.*")
 
 
 def common_lines(docs: DataFrame, host: str = "source", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -83,8 +95,9 @@ def judge(docs: DataFrame, host: str = "source", min_left: float = MIN_LEFT, **l
     """The documents with their counts and verdict, one row per input row.
 
     Adds to struct ``row`` (the input columns): the counts of :func:`text_counts`,
-    ``common_chars`` (characters in lines that the host repeats across documents),
-    ``common`` (hashes of those lines, see :func:`without_common_lines`),
+    ``common_chars`` (characters in lines that the host repeats across documents, each
+    line as often as it stands in the document), ``common`` (hashes of those lines, see
+    :func:`without_common_lines`),
     ``base_failed`` (under 50 words, or over half the words in repeated three-word
     windows) and ``kept``. A document is depleted, and not kept, when less than
     ``min_left`` of its characters remain without the common lines. NULL hosts form one
@@ -97,14 +110,14 @@ def judge(docs: DataFrame, host: str = "source", min_left: float = MIN_LEFT, **l
         _lines(rows, host).alias("l")
         .join(common.alias("c"), F.expr("l.line = c.line and l.host <=> c.host"))
         .groupBy("key")
-        .agg(F.collect_set(F.struct("l.line", "chars")).alias("common"))
+        .agg(F.collect_set(F.struct("l.line", "chars", "times")).alias("common"))
     )
     # Stored, since a filter on the verdict would else be pushed into the counting and
     # repeat it for every word.
     counts = text_counts(rows.select("key", F.col("row.text").alias("text"))).dropDuplicates(["key"])
     judged = rows.join(stored(counts, "text-counts"), "key").join(found, "key", "left").withColumn("common", F.coalesce("common", F.expr("array()")))
     base = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    common_chars = F.aggregate("common", F.lit(0).cast("long"), lambda s, x: s + x["chars"])
+    common_chars = F.aggregate("common", F.lit(0).cast("long"), lambda s, x: s + x["chars"] * x["times"])
     left = F.length("row.text") - common_chars
     return (
         judged.withColumn("base_failed", base)
