@@ -39,6 +39,13 @@ def test_benchmark_is_found_with_two_changed_words_in_thirteen(spark):
     assert kept.columns == frame(spark, []).columns and kept.count() == len(docs + ODD) - 2
 
 
+def test_clean_namesakes_of_contaminated_documents_stay(spark):
+    item = " ".join(words(1, 30))
+    bench = spark.createDataFrame([(5, item)], "item_id long, text string")
+    docs = frame(spark, [(None, item), (None, "clean"), (1, item), (1, "clean too"), (2, None)])
+    assert {(r.doc_id, r.text) for r in decontaminate.without_benchmark(docs, bench).collect()} == {(None, "clean"), (1, "clean too"), (2, None)}
+
+
 def test_masks_meet_every_stretch_with_two_changes():
     from itertools import combinations
 

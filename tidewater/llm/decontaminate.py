@@ -42,18 +42,9 @@ def _exploded(df: DataFrame, name: str, at: str) -> DataFrame:
     return spread.select(name, "seed", (F.col(at) % F.col("n")).alias(at))
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Benchmark items found in documents.
-
-    One row per ``doc_id`` and ``item_id`` with ``word`` (position in the document's
-    words where the item would begin) and ``n_equal`` (item words standing at their
-    place). An item is found where 11 of 13 successive words agree. Items of 8 to 12
-    words must agree in every word; shorter or NULL items are never found. NULL texts
-    hold nothing; repeated rows give equal rows once.
-
-    Hashes of the benchmark are broadcast while there are at most a million of them;
-    a larger benchmark joins by shuffling.
-    """
+def _places(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Verified places of benchmark items: the row's ``key`` and ``doc_id``, ``item_ids``,
+    ``word`` and, for each word of the item, whether it is ``equal`` (1 or 0)."""
     items = benchmark.select("item_id", _words(F.col("text")).alias("item_words")).where(F.size("item_words") >= len(MASKS[0]))
     texts = stored(
         items.groupBy("item_words").agg(F.collect_set("item_id").alias("item_ids"), F.xxhash64("item_words").alias("item")),
@@ -77,18 +68,33 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("equal") - width + 1),
         lambda i: F.aggregate(F.slice("equal", i, width), F.lit(0), lambda s, x: s + x) >= needed,
     )
-    placed = stored(hits.join(texts, "item").join(words, "key").select("doc_id", "item_ids", "word", equal.alias("equal")), "benchmark-places")
-    found = placed.where(dense)
+    placed = stored(hits.join(texts, "item").join(words, "key").select("key", "doc_id", "item_ids", "word", equal.alias("equal")), "benchmark-places")
+    return placed.where(dense)
+
+
+def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Benchmark items found in documents.
+
+    One row per ``doc_id`` and ``item_id`` with ``word`` (position in the document's
+    words where the item would begin) and ``n_equal`` (item words standing at their
+    place). An item is found where 11 of 13 successive words agree. Items of 8 to 12
+    words must agree in every word; shorter or NULL items are never found. NULL texts
+    hold nothing; repeated rows give equal rows once.
+
+    Hashes of the benchmark are broadcast while there are at most a million of them;
+    a larger benchmark joins by shuffling.
+    """
     total = F.aggregate("equal", F.lit(0), lambda s, x: s + x)
     return (
-        found.select("doc_id", F.explode("item_ids").alias("item_id"), "word", total.alias("n_equal"))
+        _places(docs, benchmark)
+        .select("doc_id", F.explode("item_ids").alias("item_id"), "word", total.alias("n_equal"))
         .groupBy("doc_id", "item_id")
         .agg(F.min("word").alias("word"), F.max("n_equal").alias("n_equal"))
     )
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
-    found = stored(overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    rows = carried(docs).withColumn("doc_id", F.col("row.doc_id"))
-    return rows.join(found, rows["doc_id"].eqNullSafe(found["doc_id"]), "left_anti").select("row.*")
+    """The documents in which no benchmark item is found, with all their columns.
+    Each row is judged by its own text, also where ids are NULL or repeated."""
+    found = stored(_places(docs, benchmark).select("key").distinct(), "contaminated")
+    return carried(docs).join(found, "key", "left_anti").select("row.*")
