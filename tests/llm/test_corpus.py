@@ -189,6 +189,12 @@ def test_models_on_held_out_rows(spark, data_root):
     assert found.selectExpr(right.format("predicted", "toxic")).first()[0] > 0.95
 
 
+def test_letters_are_told_by_their_whole_code_point(spark):
+    docs = frame(spark, [(1, "\U0001F914\U0001F923 \U0001F9E0"), (2, "\U00020000\U00020001"), (3, "some words")]).drop("lang")
+    found = language.identify(docs, language.learn(docs.selectExpr("*", "'en' as lang"))).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "und", 2: "en", 3: "en"}
+
+
 def test_models_take_odd_rows_and_empty_tables(spark):
     docs, labels = frame(spark, ODD), spark.createDataFrame([(1, 1, 0), (None, 1, 1)], "doc_id long, quality int, toxic int")
     for rows in (docs, docs.limit(0)):

@@ -7,6 +7,7 @@ n-grams sort, join and search as numbers.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,14 +21,19 @@ ORDER = 4
 DISCOUNT = 0.75
 BATCH_BYTES = 2 << 20
 EDGE = 32
+UNUSED = np.array([0xD800, 0xF900], np.uint64)
 _SYMBOLS: list[np.ndarray] = []
 
 
 def symbols() -> np.ndarray:
-    """The model's character for each code point: a lower-case letter, or the boundary."""
+    """The model's character for each code point: a lower-case letter, or the boundary.
+
+    Letters beyond U+FFFF share the 16-bit codes of surrogates and private use, which no
+    other letter has; letters of one script are close together and stay apart."""
     if not _SYMBOLS:
-        points = [chr(i) for i in range(65536)]
-        _SYMBOLS.append(np.array([ord(c.lower()[0]) if c.isalpha() else EDGE for c in points], np.uint64))
+        points = map(chr, range(sys.maxunicode + 1))
+        letters = np.fromiter((ord(c.lower()[0]) if c.isalpha() else EDGE for c in points), np.uint64, sys.maxunicode + 1)
+        _SYMBOLS.append(np.where(letters > 0xFFFF, UNUSED[0] + letters % (UNUSED[1] - UNUSED[0]), letters))
     return _SYMBOLS[0]
 
 
@@ -36,7 +42,7 @@ def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     index of each text's first."""
     lengths = np.fromiter((len(t or "") + 1 for t in texts), np.int64, len(texts))
     points = np.frombuffer(("\n".join(t or "" for t in texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
-    now = symbols()[points & 0xFFFF]
+    now = symbols()[points]
     key, before, open_ = now.copy(), now, None
     for shift in range(1, ORDER):
         before = np.concatenate((np.full(1, EDGE, np.uint64), before[:-1]))

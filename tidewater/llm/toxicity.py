@@ -71,7 +71,7 @@ class Restorer:
             for option in options:
                 state, keys = past, []
                 for c in option:
-                    now = int(symbols()[ord(c) & 0xFFFF])
+                    now = int(symbols()[ord(c)])
                     keys.append(state[0] << 48 | state[1] << 32 | state[2] << 16 | now)
                     state = (state[1], state[2], now)
                 steps.append((state, likely, text + option, keys))
