@@ -7,9 +7,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules,
+    character_models, decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules,
 )
 from tidewater.llm.tokenization import WordEncoder, tokenizer_file
 
@@ -189,6 +190,16 @@ def test_models_on_held_out_rows(spark, data_root):
     assert found.selectExpr(right.format("predicted", "toxic")).first()[0] > 0.95
 
 
+def test_disguised_words_are_restored_with_their_borders(spark):
+    # Made-up sentences; the insult stands for what the model has to find.
+    plain = ["what a idiot", "you idiot", "what a good day", "you are a good friend", "that is an idiot", "are you there"] * 5
+    models = character_models.fitted(character_models.counted(frame(spark, list(enumerate(plain))), F.lit("all")))
+    restorer = toxicity.Restorer(models["all"])
+    hidden = ["what a i d i o t", "y o u i d i o t", "you 1d" + "i" * 60 + "0t", "y.o.u a-r-e a g o o d f r i e n d " + "y o u " * 20]
+    want = ["what a idiot", "you idiot", "you idiot", "you are a good friend" + " you" * 20]
+    assert [restorer.text(t).strip() for t in hidden] == want
+
+
 def test_letters_are_told_by_their_whole_code_point(spark):
     docs = frame(spark, [(1, "\U0001F914\U0001F923 \U0001F9E0"), (2, "\U00020000\U00020001"), (3, "some words")]).drop("lang")
     found = language.identify(docs, language.learn(docs.selectExpr("*", "'en' as lang"))).collect()

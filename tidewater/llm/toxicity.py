@@ -1,8 +1,9 @@
 """Toxic texts, also where words are disguised by digits, symbols, spaces or repetition.
 
 A disguised word is read as a noisy channel's output: each character stands for one of a
-few letters, a long run for one or two, and Viterbi decoding finds the reading that a
-character model of the corpus finds likeliest. The restored text is then scored by its
+few letters, a long run for one or two, a space may stand or be missing between any two
+letters, and Viterbi decoding finds the reading that a character model of the corpus finds
+likeliest. The restored text is then scored by its
 most telling word or beginning of a word.
 """
 
@@ -36,6 +37,7 @@ READINGS = {
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .\-_*][^\W_]){3,}(?![^\W_])")
 _DISGUISED = re.compile(r"[a-zA-Z][0-9@$!|*]+[a-zA-Z]|(?<!\S)[0-9@$!|][a-zA-Z]{2}|[a-zA-Z]{2}[0-9$@](?!\S)|([a-zA-Z])\1\1")
 _RUN = re.compile(r"(.)\1*", re.S)
+_LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 
 
 @dataclass
@@ -46,24 +48,36 @@ class Restorer:
     known: dict[str, str] = field(default_factory=dict)
 
     def word(self, word: str) -> str:
-        """The likeliest reading of one word; longer ones than ``LONGEST_WORD`` are no
-        words and stay."""
-        if len(word) > LONGEST_WORD:
-            return word
-        if word not in self.known:
+        """The likeliest reading of one word; those with more than ``LONGEST_WORD`` runs of
+        one letter are no words and stay."""
+        short = _LONG_RUN.sub(r"\1\1\1", word.lower())
+        return word if len(_RUN.sub(r"\1", short)) > LONGEST_WORD else self.letters(short)
+
+    def letters(self, letters: str) -> str:
+        """The likeliest words that these letters make up."""
+        if len(letters) > 3 * LONGEST_WORD:
+            return self._decoded(letters)
+        if letters not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[word] = self._decoded(word.lower())
-        return self.known[word]
+            self.known[letters] = self._decoded(letters)
+        return self.known[letters]
 
-    def _decoded(self, word: str) -> str:
+    def _decoded(self, letters: str) -> str:
         # Paths by their last three characters: the only ones the model looks at.
-        paths = {(EDGE, EDGE, EDGE): (0.0, "")}
-        for run in _RUN.finditer(word):
-            letters, length = READINGS.get(run[1], run[1]), len(run[0])
-            options = [x * n for x in letters for n in ((1, 2) if length > 2 else (length,))]
-            paths = self._extended(paths, options)
-        return max(self._extended(paths, [" "]).values())[1].strip()
+        paths = {(EDGE, EDGE, EDGE): (0.0, None)}
+        for run in _RUN.finditer(letters):
+            options = []
+            for x in READINGS.get(run[1], run[1]):
+                once = [x * n for n in ((1, 2) if len(run[0]) > 2 else (len(run[0]),))]
+                options += once + ([f"{x} {x}"] if len(run[0]) > 1 else [])
+            paths = self._extended(paths, options + [" " + x for x in options if run.start()])
+        _, last = max(self._extended(paths, [" "]).values(), key=lambda p: p[0])
+        parts = []
+        while last:
+            last, part = last
+            parts.append(part)
+        return "".join(reversed(parts)).strip()
 
     def _extended(self, paths: dict, options: list[str]) -> dict:
         steps = []
@@ -72,9 +86,10 @@ class Restorer:
                 state, keys = past, []
                 for c in option:
                     now = int(symbols()[ord(c)])
-                    keys.append(state[0] << 48 | state[1] << 32 | state[2] << 16 | now)
-                    state = (state[1], state[2], now)
-                steps.append((state, likely, text + option, keys))
+                    if now != EDGE or state[2] != EDGE:
+                        keys.append(state[0] << 48 | state[1] << 32 | state[2] << 16 | now)
+                    state = (state[1], state[2], now) if now != EDGE else (EDGE, EDGE, EDGE)
+                steps.append((state, likely, (text, option), keys))
         logs = np.log(self.model.probability(np.array([k for s in steps for k in s[3]], np.uint64)))
         best, at = {}, 0
         for state, likely, text, keys in steps:
@@ -86,7 +101,7 @@ class Restorer:
 
     def text(self, text: str) -> str:
         """The text with its disguised words restored."""
-        text = _SPACED.sub(lambda m: self.word(m[0][::2]), text)
+        text = _SPACED.sub(lambda m: self.letters(m[0][::2].lower()), text)
         if not _DISGUISED.search(text):
             return text
         return "\n".join(
