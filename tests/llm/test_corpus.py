@@ -114,6 +114,10 @@ def test_near_copies_against_all_pairs(spark):
     assert kept.columns == frame(spark, []).columns and kept.where("doc_id >= 100").count() == len(set(want.values()))
 
 
+def test_pairs_at_the_threshold_are_rarely_missed():
+    assert [near_dedup.required_matches(s) for s in (0.8, 0.85, 0.0, 1.0)] == [26, 29, 1, near_dedup.COORDINATES]
+
+
 def test_repeated_passages_against_all_windows(spark):
     shared = " ".join(words(9, 60))
     rows = [(i, " ".join(words(20 + i, 30)) + shared[i : 260 + i] + "é" * i) for i in range(6)] + ODD[:-1] + [(50, "ab" * 400)]

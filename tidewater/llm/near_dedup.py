@@ -2,14 +2,15 @@
 
 A signature has ``COORDINATES`` numbers; two texts agree on each with the probability of
 their shingles' similarity. Texts are posted under every (coordinate, value) pair. Texts
-that agree on at least ``MATCHES`` coordinates must also meet under one of the rarest
-``COORDINATES - MATCHES + 1`` pairs of either, so each text is looked for only there and
+that agree on at least ``matches`` coordinates must also meet under one of the rarest
+``COORDINATES - matches + 1`` pairs of either, so each text is looked for only there and
 frequent pairs are skipped. Texts that meet form clusters; inside a cluster, pairs with
 enough matches are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +23,23 @@ from tidewater.llm.words import mix, shingles
 from tidewater.operators.graph import connected_components
 
 COORDINATES = 48
-MATCHES = 30
+MISSED = 1 / 50_000
 BATCH_BYTES = 2 << 20
 BLOCK_SHINGLES = 2_000_000
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, (COORDINATES, 2), np.uint64) | np.uint64(1)
 
 
+def required_matches(similarity: float) -> int:
+    """The most coordinates that may be asked for so that a pair of exactly this similarity
+    is missed at most ``MISSED`` of the time."""
+    missed = 0.0
+    for k in range(COORDINATES):
+        missed += math.comb(COORDINATES, k) * similarity**k * (1 - similarity) ** (COORDINATES - k)
+        if missed > MISSED:
+            return max(k, 1)
+    return COORDINATES
+
+
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of coordinates per non-empty set."""
     flat = np.concatenate(sets)
@@ -62,7 +74,7 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, key long, n_shingles long, body long, signature array<int>")
 
 
-def _clusters(bodies: DataFrame) -> DataFrame:
+def _clusters(bodies: DataFrame, matches: int) -> DataFrame:
     """Texts that meet under one of their rarest coordinate-value pairs: ``(node, component)``."""
     posted = bodies.select("body", F.posexplode("signature").alias("coordinate", "value"))
     shared = posted.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
@@ -70,10 +82,10 @@ def _clusters(bodies: DataFrame) -> DataFrame:
         posted.join(shared, ["coordinate", "value"])
         .groupBy("body")
         .agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "value"))).alias("pairs"))
-        .where(F.size("pairs") >= MATCHES)
+        .where(F.size("pairs") >= matches)
     )
     looked_for = stored(
-        rare.select("body", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - MATCHES + 1)).alias("p")).select(
+        rare.select("body", F.explode(F.slice("pairs", F.lit(1), F.size("pairs") - matches + 1)).alias("p")).select(
             "body", "p.coordinate", "p.value"
         ),
         "rare-pairs",
@@ -88,6 +100,7 @@ def _clusters(bodies: DataFrame) -> DataFrame:
 def _links(similarity: float):
     """Links that join all texts of one cluster (or of two of its blocks) which are
     connected by similar pairs: a spanning forest, so copies do not give all pairs."""
+    matches = required_matches(similarity)
 
     def similar(a: np.ndarray, b: np.ndarray) -> bool:
         both = len(np.intersect1d(a, b, assume_unique=True))
@@ -104,7 +117,7 @@ def _links(similarity: float):
             near = (group[rest] != group[i]) & (np.minimum(sizes[rest], sizes[i]) >= similarity * np.maximum(sizes[rest], sizes[i]) - 1)
             if not near.any():
                 continue
-            near &= (marks[rest] == marks[i]).sum(1) >= MATCHES
+            near &= (marks[rest] == marks[i]).sum(1) >= matches
             for j in (np.flatnonzero(near) + i + 1).tolist():
                 if group[j] != group[i] and similar(sets[i], sets[j]):
                     found.append((nodes[i], nodes[j]))
@@ -127,8 +140,8 @@ def components(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Data
     blank text has none and stays alone. A group in which every id is NULL has a NULL
     ``component_id``.
 
-    Texts with equal sets are one node. A pair at the threshold of 0.8 is missed by its
-    signatures about once in 500 times, at 0.85 once in 400,000. Large clusters are
+    Texts with equal sets are one node. A pair exactly at the threshold of 0.8 is missed by
+    its signatures about once in 76,000 times, at 0.85 once in 131,000. Large clusters are
     compared in blocks, every block with every other.
     """
 
@@ -144,7 +157,7 @@ def components(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> Data
     bodies = sketches.where("body is not null").groupBy("body").agg(
         F.min("key").alias("key"), F.first("signature").alias("signature"), F.first("n_shingles").alias("size")
     )
-    clusters = _clusters(bodies)
+    clusters = _clusters(bodies, required_matches(similarity))
     members = stored(clusters.join(bodies.select(F.col("body").alias("node"), "key", "size"), "node"), "cluster-members")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     # Members grow with the corpus, so this join shuffles at every size.
