@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules
+from tidewater.llm import collocations, decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules
 from tidewater.llm.rows import held_out, row_key
 from tidewater.llm.tokenization import tokenizer_file
 from tidewater.session import prepare, read_table, run_dir
@@ -110,3 +110,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs, read_table(spark, tables_dir, "labels").where(~held_out()))
     scored = toxicity.score(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words hold together best."""
+    prepare(spark)
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))

@@ -30,6 +30,11 @@ def inverse(base: np.uint64) -> np.uint64:
     return np.uint64(pow(int(base), -1, 2**64))
 
 
+def lowered(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return data + np.uint8(32) * ((data >= 65) & (data <= 90))
+
+
 class SpanHasher:
     """Hashes of any byte span of ``data`` in constant time from one prefix sum.
 
@@ -44,12 +49,12 @@ class SpanHasher:
         return mix((self.sums[end] - self.sums[start]) * self.back[start])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space) of all texts, and
-    the index of each text's first word."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without bytes marked in ``gaps``, by default
+    ASCII white space) of all texts, and the index of each text's first word."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
-    space = _SPACE[data]
+    space = gaps[data]
     first, last = ~space, ~space
     first[1:] &= space[:-1]
     last[:-1] &= space[1:]
