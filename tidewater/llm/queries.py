@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import collocations, decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules
+from tidewater.llm import collocations, decontaminate, language, license_rules, licenses, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules
 from tidewater.llm.rows import held_out, row_key
 from tidewater.llm.tokenization import tokenizer_file
 from tidewater.session import prepare, read_table, run_dir
@@ -116,3 +116,27 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 phrases of each language whose words hold together best."""
     prepare(spark)
     return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+#: Phrases that a reader of the report counts by place, whatever longer notice holds them.
+NAMED_PHRASES = ["cc by", "general public license", "all rights reserved"]
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences and copyright notices of every document, and the places of the three most
+    common phrases."""
+    prepare(spark)
+    scanned = licenses.scan(read_table(spark, tables_dir, "documents"))
+    named = F.array(*[F.lit(r["rank"]) for r in license_rules.rules() if r["pattern"] in NAMED_PHRASES])
+    base = scanned.withColumn("base", F.filter("found", lambda x: F.array_contains(named, x["rank"])))
+    base_labels = F.array_distinct(F.col("base.label"))
+    return base.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(F.array_sort(base_labels), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("labels", base_labels)), ",").alias("labels"),
+        "score",
+    )
