@@ -30,8 +30,8 @@ from tidewater.llm.words import SpanHasher, inverse, lowered, mix, powers, word_
 
 LONGEST = 4
 FILTER_BITS = 27
-BATCH_BYTES = 4 << 20
-COUNTED_AT_ONCE = 4_000_000
+BATCH_BYTES = 1 << 20
+COUNTED_AT_ONCE = 2_000_000
 _BASE = np.uint64(0xD1342543DE82EF95)
 _BREAK = np.zeros(256, bool)
 _BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
