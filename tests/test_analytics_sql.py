@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.plans import cases, contacts, movies, site, trade
+from tidewater.plans import cases, contacts, movies, site, streams, trade
 
 PAIRS = [
     (cases.case_top_population_share, cases.TOP_POPULATION_SHARE_SQL),
@@ -36,6 +36,10 @@ PAIRS = [
     (site.visits_per_user, site.VISITS_PER_USER_SQL),
     (site.keyword_length_shares, site.KEYWORD_LENGTH_SQL),
     (site.user_lookup, site.USER_LOOKUP_SQL),
+    (site.channel_revenue, site.CHANNEL_REVENUE_SQL),
+    (site.hourly_activity, site.HOURLY_ACTIVITY_SQL),
+    (trade.country_temperatures, trade.COUNTRY_TEMPERATURES_SQL),
+    (streams.purchase_alert_messages, streams.ALERT_MESSAGES_SQL),
     (contacts.name_pairs, contacts.NAME_PAIRS_SQL),
     (trade.client_revenue, trade.CLIENT_REVENUE_SQL),
     (trade.nation_quantity_total, trade.NATION_QUANTITY_SQL),

@@ -140,3 +140,32 @@ def test_replay_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
     purchases.repartition(3).write.parquet(str(tmp_path / "purchase_log.parquet"))
     want = {tuple(r) for r in streams.purchase_window_amounts(spark, sf001).collect()}
     assert want and {tuple(r) for r in streams.purchase_window_amounts(spark, str(tmp_path)).collect()} == want
+
+
+def test_messages_do_not_depend_on_batches(spark, tmp_path):
+    """Eight equal purchases of a minute, in files that the stream reads one by one, with a
+    stop between them; the message numbers go on where they stood."""
+    import datetime as dt
+
+    start = dt.datetime(2024, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
+    rows = [(i, 9, "tea", None, 300, 2, start, start + dt.timedelta(seconds=i)) for i in range(8)]
+    rows += [(20, 8, "cup", None, 3001, 1, start, start), (20, 8, "cup", None, 3001, 1, start, start)]
+    rows += [(30, 9, "tea", None, 9000, 1, start, start + dt.timedelta(hours=25))]
+    table, work = tmp_path / "purchase_log.parquet", str(tmp_path / "work")
+    log = None
+    for k, part in enumerate((rows[:3], rows[3:7], rows[7:])):
+        spark.createDataFrame(part, purchases.PURCHASE_SCHEMA).coalesce(1).write.mode("append").parquet(str(table))
+        if k:
+            log = streams.purchase_alert_messages(spark, str(tmp_path), work, files_per_batch=1)
+    got = sorted(tuple(r)[0:1] + tuple(r)[2:] for r in log.collect())
+    assert got == [("8", 1, 3001), ("8", 2, 6002), ("9", 1, 3600), ("9", 2, 4200), ("9", 3, 4800)]
+
+
+def test_closed_windows_leave_the_totals(spark):
+    import datetime as dt
+
+    seen = dt.datetime(2024, 3, 5, tzinfo=dt.timezone.utc)
+    old, fresh = (int((seen - dt.timedelta(hours=h)).timestamp() * 1000) for h in (25, 23))
+    totals = spark.createDataFrame([("1", old, 5, 0, seen), ("1", fresh, 6, 0, seen)], purchases.TOTALS_SCHEMA)
+    running = purchases.running_amounts(spark.createDataFrame([], purchases.PURCHASE_SCHEMA), totals)
+    assert [r.amount for r in purchases.new_totals(running, totals).collect()] == [6]

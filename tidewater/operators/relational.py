@@ -3,7 +3,7 @@ with defaults, and positional pairing."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,6 +54,25 @@ def left_join_fill(base: DataFrame, other: DataFrame, on: list[str], fill: dict)
     return base.join(other, on, "left").fillna(fill)
 
 
+def latest_before(rows: DataFrame, is_source: Column, key: str, time: str, tie: str, value: str, span: str = "hour") -> DataFrame:
+    """The rows that are not sources, each with ``latest``: a struct with the ``value`` of the
+    last source row of the same ``key`` at or before its ``time``, ties to the larger
+    ``tie``; NULL without one.
+
+    A key may hold a large share of all rows. Its rows are therefore searched one ``span`` of
+    time at a time, and what a span ends with is handed on by one row per key and span."""
+    value_of = F.when(is_source, F.struct(value))
+    marked = rows.withColumn("_span", F.date_trunc(span, time)).withColumn("_source", value_of)
+    ends = marked.groupBy(key, "_span").agg(F.max_by("_source", F.when(is_source, F.struct(time, tie))).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(key, "_span", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    # At the same time sources stand first, so they count for the rows beside them.
+    within = Window.partitionBy(key, "_span").orderBy(time, F.when(is_source, 0).otherwise(1), tie).rowsBetween(Window.unboundedPreceding, 0)
+    found = marked.withColumn("_own", F.last("_source", ignorenulls=True).over(within)).where(~is_source)
+    out = found.join(ends, [key, "_span"], "left").withColumn("latest", F.coalesce("_own", "_carried"))
+    return out.select(*rows.columns, "latest")
+
+
 def locate_members(items: DataFrame, key: str, containers: DataFrame, container: str, members: str, order: str) -> DataFrame:
     """Each item with the first container (by ``order``) whose ``members`` array holds
     its key, else NULL. The arrays are exploded and reduced to one row per member

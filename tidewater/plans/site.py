@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import counts_with_share
 from tidewater.operators.ranking import top_k
-from tidewater.operators.relational import classify_by_terms, last_by_user_join, lookup
+from tidewater.operators.relational import classify_by_terms, last_by_user_join, latest_before, lookup, stack_and_sum
 from tidewater.session import prepare, read_table, run_dir
 from tidewater.sources.files import read_csv, write_csv
 
@@ -68,6 +68,33 @@ def visit_purchase_funnel(spark: SparkSession, tables_dir: str, output: str | No
     return read_csv(spark, path, "user_id bigint, source string, category string")
 
 
+def channel_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per traffic source of the buyer's last visit before each purchase;
+    the NULL row has purchases without such a visit or source."""
+    hits = _hits(spark, tables_dir).dropDuplicates(["hit_id"]).where(F.col("hit_kind").isin("visit", "purchase"))
+    hits = hits.select("hit_id", "user_id", "hit_ts", "hit_kind", "traffic_source", "amount")
+    bought = latest_before(hits, F.col("hit_kind") == "visit", "user_id", "hit_ts", "hit_id", "traffic_source")
+    return bought.groupBy(F.col("latest.traffic_source").alias("traffic_source")).agg(
+        F.count("*").alias("purchases"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,4)").alias("revenue")
+    )
+
+
+def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Site visits, purchase amounts and user actions side by side for every hour in which any
+    of the three logs has a row. Each log is summed per hour before they are put together."""
+
+    def per_hour(rows: DataFrame, time: str, measure: F.Column) -> DataFrame:
+        return rows.groupBy(F.date_trunc("hour", time).alias("hour")).agg(measure)
+
+    spent = F.sum(F.col("product_price") * F.col("purchase_quantity")).alias("purchase_amount")
+    logs = [
+        per_hour(_visits(spark, tables_dir), "hit_ts", F.count("*").alias("visits")),
+        per_hour(read_table(spark, tables_dir, "purchase_log"), "event_time", spent),
+        per_hour(read_table(spark, tables_dir, "action_messages"), "msg_ts", F.count("*").alias("actions")),
+    ]
+    return stack_and_sum([log.where("hour is not null") for log in logs], "hour")
+
+
 def search_keyword_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct keyword with the first region whose city term it contains."""
     kw = _hits(spark, tables_dir).where(F.col("search_keyword").isNotNull())
@@ -191,3 +218,25 @@ WITH r AS (SELECT DISTINCT unnest([0, 1, 7, 250, 500, 501]) AS id)
 SELECT CAST(r.id AS INTEGER) AS id, u.id IS NOT NULL AS found, u.user_name, u.user_age
 FROM r LEFT JOIN app_users u ON u.id = r.id
 """
+
+CHANNEL_REVENUE_SQL = """
+WITH hits AS (SELECT DISTINCT ON (hit_id) * FROM site_hits),
+credited AS (
+  SELECT p.hit_id, any_value(p.amount) AS amount, arg_max({'s': v.traffic_source}, (v.hit_ts, v.hit_id)).s AS traffic_source
+  FROM hits p LEFT JOIN hits v ON v.user_id = p.user_id AND v.hit_kind = 'visit' AND v.hit_ts <= p.hit_ts
+  WHERE p.hit_kind = 'purchase' GROUP BY p.hit_id
+)
+SELECT traffic_source, count(*) AS purchases, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,4)) AS revenue
+FROM credited GROUP BY traffic_source
+"""
+
+HOURLY_ACTIVITY_SQL = """
+WITH logs AS (
+  SELECT hit_ts AS t, 1 AS visits, 0 AS spent, 0 AS actions FROM site_hits WHERE hit_kind = 'visit'
+  UNION ALL SELECT event_time, 0, product_price * purchase_quantity, 0 FROM purchase_log
+  UNION ALL SELECT msg_ts, 0, 0, 1 FROM action_messages
+)
+SELECT date_trunc('hour', t) AS hour, CAST(sum(visits) AS BIGINT) AS visits,
+       CAST(sum(spent) AS BIGINT) AS purchase_amount, CAST(sum(actions) AS BIGINT) AS actions
+FROM logs WHERE t IS NOT NULL GROUP BY 1
+"""

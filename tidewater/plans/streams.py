@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.session import prepare, read_table, run_dir
 from tidewater.streaming import actions, purchases, runner
@@ -63,6 +64,22 @@ def purchase_amount_alerts(spark: SparkSession, tables_dir: str, work: str | Non
     return purchases.latest_per_window(runner.read_update_log(spark, out, purchases.AMOUNT_LOG_SCHEMA))
 
 
+def purchase_alert_messages(spark: SparkSession, tables_dir: str, work: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Every alert message in the order sent: one for each purchase that finds its product's
+    amount in the minute above the threshold."""
+    prepare(spark)
+    stream = runner.replay_table(spark, tables_dir, "purchase_log", purchases.PURCHASE_SCHEMA, files_per_batch)
+    out, ckpt = _folders(spark, "purchase-messages", work)
+
+    def step(batch: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+        running = purchases.running_amounts(batch, totals)
+        messages = running.where("alert").select("product_key", "window_start", F.col("sent").alias("message_no"), F.col("amount").alias("amount_of_purchases"))
+        return messages, purchases.new_totals(running, totals)
+
+    runner.run_with_totals(stream, step, out, os.path.join(os.path.dirname(out), "totals"), purchases.TOTALS_SCHEMA, ckpt)
+    return runner.read_update_log(spark, out, purchases.MESSAGE_LOG_SCHEMA).drop("batch_id")
+
+
 # Reference SQL (DuckDB).
 WINDOW_AMOUNTS_SQL = """
 SELECT CAST(product_id AS VARCHAR) AS product_key, epoch_ms(date_trunc('minute', event_time)) AS window_start,
@@ -71,6 +88,21 @@ FROM purchase_log WHERE received_at <= event_time + INTERVAL 24 HOUR
 GROUP BY ALL
 """
 
+ALERT_MESSAGES_SQL = """
+WITH sums AS (
+  SELECT CAST(product_id AS VARCHAR) AS product_key, epoch_ms(date_trunc('minute', event_time)) AS window_start,
+         received_at, purchase_id,
+         CAST(sum(product_price * purchase_quantity) OVER (
+           PARTITION BY product_id, date_trunc('minute', event_time) ORDER BY received_at, purchase_id
+           ROWS UNBOUNDED PRECEDING) AS BIGINT) AS amount
+  FROM purchase_log WHERE received_at <= event_time + INTERVAL 24 HOUR
+)
+SELECT product_key, window_start,
+       row_number() OVER (PARTITION BY product_key, window_start ORDER BY received_at, purchase_id, amount) AS message_no,
+       amount AS amount_of_purchases
+FROM sums WHERE amount > 3000
+"""
+
 AMOUNT_ALERTS_SQL = f"SELECT * FROM ({WINDOW_AMOUNTS_SQL}) WHERE amount_of_purchases > 3000"
 
 DECODED_ACTIONS_SQL = """

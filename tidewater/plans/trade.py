@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.numeric import fahrenheit_to_celsius
 from tidewater.operators.aggregates import filtered_total
 from tidewater.operators.relational import left_join_fill
 from tidewater.session import prepare, read_table
@@ -66,7 +67,30 @@ def shopping_list(spark: SparkSession, tables_dir: str, portions: int = 3) -> Da
     )
 
 
+def country_temperatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean temperature in Celsius of every nation from its customers' readings in Fahrenheit;
+    NULL without readings.
+
+    Readings are summed per customer before they meet the customers' nations, and no nation's
+    readings are ever gathered in one place."""
+    events, customers, nations = (read_table(prepare(spark), tables_dir, t) for t in ("events", "customer", "nation"))
+    readings = events.where(F.abs(_number("value")) < float("inf"))
+    per_user = readings.groupBy("user_id").agg(F.count("*").alias("n"), F.sum(fahrenheit_to_celsius(F.col("value"))).alias("celsius"))
+    own = per_user.join(customers, per_user.user_id == customers.c_custkey).groupBy("c_nationkey").agg(F.sum("n").alias("n"), F.sum("celsius").alias("celsius"))
+    return nations.join(own, nations.n_nationkey == own.c_nationkey, "left").select(
+        F.col("n_name").alias("country"),
+        F.coalesce("n", F.lit(0)).alias("readings"),
+        F.round(F.col("celsius") / F.col("n"), 1).alias("mean_celsius"),
+    )
+
+
 # Reference SQL (DuckDB).
+COUNTRY_TEMPERATURES_SQL = """
+WITH r AS (SELECT c_nationkey, value FROM events JOIN customer ON user_id = c_custkey WHERE isfinite(value))
+SELECT n_name AS country, count(value) AS readings, round(avg((value - 32) / 1.8), 1) AS mean_celsius
+FROM nation LEFT JOIN r ON c_nationkey = n_nationkey GROUP BY n_nationkey, n_name
+"""
+
 CLIENT_REVENUE_SQL = """
 WITH o AS (SELECT o_custkey, o_orderstatus AS s, CAST(o_totalprice AS DOUBLE) AS p FROM orders
            WHERE NOT isnan(CAST(o_totalprice AS DOUBLE)))

@@ -8,10 +8,12 @@ lateness, so a window's state is released once no row can still reach it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.operators.aggregates import attach
+
 PURCHASE_SCHEMA = T.StructType(
     [
         T.StructField("purchase_id", T.LongType()),
@@ -35,6 +37,28 @@ AMOUNT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Alert messages, one folder per micro-batch.
+MESSAGE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("product_key", T.StringType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("message_no", T.LongType()),
+        T.StructField("amount_of_purchases", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+# What each product and window has come to after a micro-batch.
+TOTALS_SCHEMA = T.StructType(
+    [
+        T.StructField("product_key", T.StringType()),
+        T.StructField("window_start", T.LongType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("sent", T.LongType()),
+        T.StructField("seen", T.TimestampType()),
+    ]
+)
+
 ALERT_THRESHOLD = 3000
 LATENESS = "24 hours"
 
@@ -67,6 +91,40 @@ def amount_alerts(amounts: DataFrame, threshold: int = ALERT_THRESHOLD) -> DataF
     return amounts.where(F.col("amount_of_purchases") > F.lit(threshold))
 
 
+def running_amounts(purchases: DataFrame, totals: DataFrame, threshold: int = ALERT_THRESHOLD, lateness: str = LATENESS) -> DataFrame:
+    """Every counted purchase of a batch with the ``amount`` of its product and one-minute
+    window once it has arrived, and how many messages were ``sent`` for them by then.
+
+    ``totals`` is what the earlier batches came to. Purchases count in the order of their
+    arrival, so any cut of the stream into batches gives the same amounts."""
+    keys = ["product_key", "window_start"]
+    rows = counted(purchases, lateness).select(
+        F.col("product_id").cast("string").alias("product_key"),
+        F.unix_millis(F.date_trunc("minute", "event_time")).alias("window_start"),
+        (F.col("product_price") * F.col("purchase_quantity")).alias("value"),
+        "received_at",
+        "purchase_id",
+    )
+    so_far = Window.partitionBy(*keys).orderBy("received_at", "purchase_id").rowsBetween(Window.unboundedPreceding, 0)
+    before = totals.select(*keys, F.col("amount").alias("amount_before"), F.col("sent").alias("sent_before"))
+    summed = rows.join(before, keys, "left").withColumn("amount", F.coalesce("amount_before", F.lit(0)) + F.sum("value").over(so_far))
+    alert = F.col("amount") > threshold
+    sent = F.coalesce("sent_before", F.lit(0)) + F.count_if(alert).over(so_far)
+    return summed.withColumn("alert", alert).withColumn("sent", sent).select(*keys, "received_at", "purchase_id", "amount", "alert", "sent")
+
+
+def new_totals(running: DataFrame, totals: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """``totals`` brought up to date with a batch, without windows that no purchase can
+    reach any more."""
+    last = F.max_by(F.struct("amount", "sent"), F.struct("received_at", "purchase_id", "sent", "amount"))
+    fresh = running.groupBy("product_key", "window_start").agg(last.alias("t"), F.max("received_at").alias("seen"))
+    fresh = fresh.select("product_key", "window_start", "t.amount", "t.sent", "seen")
+    kept = totals.join(fresh, ["product_key", "window_start"], "left_anti").unionByName(fresh)
+    now = kept.agg(F.max("seen").alias("now"))
+    closes = F.timestamp_millis("window_start") + F.expr(f"INTERVAL 1 minute + INTERVAL {lateness}")
+    return attach(kept, now).where(closes >= F.col("now")).drop("now")
+
+
 def latest_per_window(changelog: DataFrame) -> DataFrame:
     """The last emitted amount per (product_key, window_start) of an update log with a
     ``batch_id`` column."""

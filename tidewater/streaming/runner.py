@@ -78,6 +78,24 @@ def run_update(stream: DataFrame, out: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def run_with_totals(stream: DataFrame, step, out: str, totals: str, schema: StructType, checkpoint: str) -> None:
+    """Micro-batches that carry totals of their own from one to the next.
+
+    ``step(batch, totals)`` returns the rows to append and the new totals. Each batch reads
+    the totals that the one before stored and stores its own beside them, under its id. A
+    batch replayed after a failure so starts from the same totals and replaces its rows."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = lake.read_or_empty(spark, os.path.join(totals, str(batch_id - 1)), schema)
+        rows, after = step(batch, before)
+        rows.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+        after.write.mode("overwrite").parquet(os.path.join(totals, str(batch_id)))
+
+    q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+
+
 def read_update_log(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The appended update log, ``batch_id`` included (empty when nothing was emitted)."""
     return lake.read_or_empty(spark, out, schema)
