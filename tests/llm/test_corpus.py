@@ -118,6 +118,14 @@ def test_pairs_at_the_threshold_are_rarely_missed():
     assert [near_dedup.required_matches(s) for s in (0.8, 0.85, 0.0, 1.0)] == [26, 29, 1, near_dedup.COORDINATES]
 
 
+def test_unrelated_texts_with_small_hashes_share_no_coordinate():
+    """Sets whose smallest hashes differ only in their lower half, as in very long texts."""
+    for k, (a, b) in enumerate(near_dedup._FACTORS):
+        back = pow(int(a), -1, 2**64)
+        marks = near_dedup._signatures([np.array([low * back % 2**64 ^ int(b)], np.uint64) for low in (5, 6, 2**31)])
+        assert marks[:, k].tolist() == [5, 6, 2**31]
+
+
 def test_repeated_passages_against_all_windows(spark):
     shared = " ".join(words(9, 60))
     rows = [(i, " ".join(words(20 + i, 30)) + shared[i : 260 + i] + "é" * i) for i in range(6)] + ODD[:-1] + [(50, "ab" * 400)]
@@ -135,6 +143,13 @@ def test_repeated_passages_against_all_windows(spark):
     assert {r.doc_id: {p for s in r.spans for p in range(s.start, s.end)} for r in found} == covered
 
 
+def test_short_passages_stay(spark):
+    long, short = " ".join(words(31, 60)), " ".join(w * 3 for w in words(32, 20))
+    rows = [(i, " ".join([*words(40 + i, 30), part, *words(60 + i, 30)])) for i, part in enumerate((long, long, short, short))]
+    left = {r.doc_id: r.text for r in repeated_spans.without_repeats(frame(spark, rows), min_bytes=200, min_words=51).collect()}
+    assert [long in left[0], long in left[1], left[2], left[3]] == [False, False, rows[2][1], rows[3][1]]
+
+
 def test_long_texts_repeat_nothing_at_the_borders_of_their_parts(spark):
     part, rng = repeated_spans.PART_BYTES, random.Random(8)
     alone, copied = ("".join(rng.choices("abcdefgh ", k=2 * part + 5000)) for _ in range(2))

@@ -41,11 +41,13 @@ def required_matches(similarity: float) -> int:
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of coordinates per non-empty set."""
+    """One row of coordinates per non-empty set: the smallest of its hashes under each factor.
+
+    All 64 bits are kept. The smallest hash of a large set starts with many zeros, so its
+    upper half alone would be shared by unrelated texts."""
     flat = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    columns = [np.minimum.reduceat((flat ^ b) * a, starts) >> np.uint64(32) for a, b in _FACTORS]
-    return np.stack(columns, 1).astype(np.uint32)
+    return np.stack([np.minimum.reduceat((flat ^ b) * a, starts) for a, b in _FACTORS], 1)
 
 
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -58,20 +60,20 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
             sizes = np.array([len(s) for s in sets])
             bodies = np.array([mix(s + np.uint64(1)).sum(dtype=np.uint64) + np.uint64(len(s)) for s in sets], np.uint64)
             full = np.flatnonzero(sizes)
-            coordinates = iter(_signatures([sets[i] for i in full]).view(np.int32)) if len(full) else iter(())
+            coordinates = iter(_signatures([sets[i] for i in full]).view(np.int64)) if len(full) else iter(())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
                     batch.column("key"),
                     pa.array(sizes, pa.int64()),
                     pa.array(bodies.view(np.int64), mask=sizes == 0),
-                    pa.array([next(coordinates) if n else None for n in sizes], pa.list_(pa.int32())),
+                    pa.array([next(coordinates) if n else None for n in sizes], pa.list_(pa.int64())),
                 ],
                 ["doc_id", "key", "n_shingles", "body", "signature"],
             )
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("key"), "text")
-    return rows.mapInArrow(sketch, "doc_id long, key long, n_shingles long, body long, signature array<int>")
+    return rows.mapInArrow(sketch, "doc_id long, key long, n_shingles long, body long, signature array<long>")
 
 
 def _clusters(bodies: DataFrame, matches: int) -> DataFrame:

@@ -169,7 +169,7 @@ def _passages(min_bytes: int):
     return passages
 
 
-def _strip(min_bytes: int):
+def _strip(min_bytes: int, min_words: int):
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", PART_BYTES):
             rows = []
@@ -184,6 +184,9 @@ def _strip(min_bytes: int):
                         spans[-1][1] = max(b, spans[-1][1])
                     else:
                         spans.append([a, b])
+                spans = [s for s in spans if len(text[s[0] : s[1]].split()) >= min_words]
+                if not spans:
+                    continue
                 edges = [0, *[x for s in spans for x in s], len(text)]
                 left = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append(
@@ -210,7 +213,7 @@ STRIPPED = pa.schema(
 )
 
 
-def repeated(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def repeated(docs: DataFrame, min_bytes: int = 400, min_words: int = 0) -> DataFrame:
     """Texts that hold passages standing elsewhere too, in the same or another text.
 
     A passage is any ``min_bytes`` successive bytes of a text in UTF-8 (at least 200). One
@@ -218,6 +221,7 @@ def repeated(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     covered by such passages, 0-based, end exclusive), ``kept_text`` (what is left, without
     characters cut in two) and ``kept_sha256`` (of the bytes left). Every copy is listed,
     also the first; repeated rows are copies of each other. NULL and short texts have none.
+    Runs of fewer than ``min_words`` words, cut ones included, are left out.
     """
     texts = docs.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     suffixes = stored(texts.mapInArrow(_suffixes(min_bytes), SUFFIX), "suffixes")
@@ -226,14 +230,14 @@ def repeated(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     passages = stored(marked.mapInArrow(_passages(min_bytes), SUFFIX), "passages")
     more = _matched(passages).groupBy("key").agg(F.collect_set("first").alias("more"))
     return marked.dropDuplicates(["key"]).join(more, "key", "left").mapInArrow(
-        _strip(min_bytes), "key long, spans array<struct<start:int,end:int>>, kept_text string, kept_sha256 string"
+        _strip(min_bytes, min_words), "key long, spans array<struct<start:int,end:int>>, kept_text string, kept_sha256 string"
     )
 
 
-def without_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """The documents with all their columns, without passages that stand elsewhere too;
+def without_repeats(docs: DataFrame, min_bytes: int = 400, min_words: int = 0) -> DataFrame:
+    """The documents with all their columns, without passages (see :func:`repeated`);
     ``n_chars``, where present, follows the text."""
-    found = stored(repeated(docs, min_bytes).select("key", "kept_text"), "stripped")
+    found = stored(repeated(docs, min_bytes, min_words).select("key", "kept_text"), "stripped")
     text = F.coalesce("kept_text", "row.text")
     new = {"text": text, "n_chars": F.when(F.col("kept_text").isNull(), F.col("row.n_chars")).otherwise(F.length(text)).cast("long") if "n_chars" in docs.columns else None}
     return carried(docs).join(found, "key", "left").select(*[new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns])
