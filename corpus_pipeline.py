@@ -24,9 +24,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 400 bytes and more that stand in several places."""
+    """Remove passages of over 50 words that stand in several places. In shorter ones, such
+    as licence lines, documents may agree."""
     prepare(spark)
-    return repeated_spans.without_repeats(docs)
+    return repeated_spans.without_repeats(docs, min_bytes=200, min_words=51)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
