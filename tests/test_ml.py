@@ -272,3 +272,43 @@ def test_one_hot_and_codes(spark, odd):
             assert sum(r.vector) == 0
         else:
             assert r.vector[r.level_index] == 1 and sum(r.vector) == 1 and len(r.vector) == r.size
+
+
+def _merge_by_all_pairs(weights, centres, k):
+    """Ward's merges with the cheapest of all pairs in each step."""
+    groups = {i: [i] for i in range(len(weights))}
+
+    def cost(a, b):
+        (wa, ca), (wb, cb) = ((weights[g].sum(), np.average(centres[g], axis=0, weights=weights[g])) for g in (groups[a], groups[b]))
+        return wa * wb / (wa + wb) * ((ca - cb) ** 2).sum()
+
+    while len(groups) > k:
+        a, b = min(((a, b) for a in groups for b in groups if a < b), key=lambda p: cost(*p))
+        groups[a] += groups.pop(b)
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_ward_merges_equal_the_cheapest_of_all_pairs():
+    rng = np.random.default_rng(2)
+    for size, k in ((1, 1), (6, 6), (30, 4), (30, 1), (25, 9)):
+        weights, centres = rng.integers(1, 9, size).astype(float), rng.normal(0, 1, (size, 2))
+        got = clustering.ward_merge(weights, centres, k)
+        found = {frozenset(np.flatnonzero(got == g).tolist()) for g in set(got.tolist())}
+        assert found == _merge_by_all_pairs(weights, centres, k) and set(got.tolist()) == set(range(k))
+
+
+def test_variants_share_their_test_rows(spark, sf001):
+    """The same least-squares fits with numpy, all scored on the rows that have every feature."""
+    got = {r.variant: r for r in housing.housing_variant_compare(spark, sf001).collect()}
+    df = housing._complete(spark, sf001).toPandas()
+    with np.errstate(all="ignore"):
+        for c in ("med_inc", "population"):
+            df[f"{c}_square"], df[f"{c}_sqrt"], df[f"{c}_log"] = df[c] ** 2, np.sqrt(df[c]), np.log(df[c].where(df[c] > 0))
+    more = [c for c in df.columns if c.endswith(("_square", "_sqrt", "_log"))]
+    train, test = df[df["split"] == "train"], df[df["split"] == "test"].dropna(subset=more)
+    near = np.logical_and.reduce([(train[c] - train[c].mean()).abs() <= 2 * train[c].std() for c in ("ave_rooms", "ave_occup", "population")])
+    for name, rows, cols in (("base", train, housing.FEATURES), ("math", train.dropna(subset=more), housing.FEATURES + more), ("no_outliers", train[near], housing.FEATURES)):
+        x, z = (np.column_stack([np.ones(len(d)), d[cols].to_numpy()]) for d in (rows, test))
+        beta, *_ = np.linalg.lstsq(x, rows["med_house_val"].to_numpy(), rcond=None)
+        rmse = np.sqrt(((test["med_house_val"] - z @ beta) ** 2).mean())
+        assert got[name].train_rows == len(rows) and abs(got[name].test_rmse - rmse) < 1e-4, name

@@ -129,7 +129,9 @@ def housing_variant_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _complete(spark, tables_dir)
     df = df.select("*", *math_features("med_inc", "med_inc"), *math_features("population", "population"))
     math_cols = [f"{x}_{op}" for x in ("med_inc", "population") for op in ("square", "sqrt", "log")]
-    train, test = df.where(F.col("split") == "train"), df.where(F.col("split") == "test")
+    train = df.where(F.col("split") == "train")
+    # Every variant is scored on the test rows that all of them can use.
+    test = df.where(F.col("split") == "test").na.drop(subset=math_cols).cache()
     dropped = [r["feature"] for r in drop_collinear_features(spark, tables_dir).collect() if not r["kept"]]
     bounds = sigma_bounds(train, ["ave_rooms", "ave_occup", "population"]).first()
     keep = F.lit(True)
@@ -144,9 +146,9 @@ def housing_variant_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = []
     for name, (tr, cols) in variants.items():
         model = models.fit_least_squares(tr, cols, LABEL)
-        tst = test.na.drop(subset=cols)
-        m = models.split_metrics(model, {"test": tst}, LABEL).first()
+        m = models.split_metrics(model, {"test": test}, LABEL).first()
         out.append((name, tr.count(), m["r2"], m["rmse"]))
+    test.unpersist()
     return spark.createDataFrame(out, "variant string, train_rows bigint, test_r2 double, test_rmse double")
 
 
@@ -205,6 +207,11 @@ def geocoded_clusters(spark: SparkSession, tables_dir: str, eps: float = 0.05, m
     return out.select("block_id", "cluster", F.coalesce("is_core", F.lit(False)).alias("is_core"))
 
 
+def geocoded_clusters_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of density clusters and of noise points among the geocoded blocks."""
+    return dbscan_summary(geocoded_clusters(spark, tables_dir))
+
+
 def dbscan_summary(labels: DataFrame) -> DataFrame:
     """Number of clusters (noise excluded) and number of noise points."""
     return labels.agg(F.count_distinct("cluster").alias("clusters"), F.count_if(F.col("cluster").isNull()).alias("noise"))
