@@ -1,7 +1,7 @@
 """Mine collocations: phrases whose words stand together more often than by chance.
 
 Every run of one to four words gets a Rabin-Karp fingerprint from prefix polynomials over
-the words of a text, so that counting moves eight bytes a run and no text:
+the words of a text, so that counting moves a number a run and no text:
 
 1. Fingerprints of words and word pairs are counted over the whole corpus.
 2. Runs of three and four words are counted where all their pairs are frequent; others
@@ -25,11 +25,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.rows import slices, stored, utf8
+from tidewater.llm.rows import freed_shuffles, slices, stored, utf8
 from tidewater.llm.words import SpanHasher, inverse, lowered, mix, powers, word_spans
 
 LONGEST = 4
 FILTER_BITS = 27
+#: Counted bits of a fingerprint. Runs that share them are told apart by their text, and
+#: shorter numbers make a smaller shuffle.
+PRINT_BITS = 40
 BATCH_BYTES = 1 << 20
 COUNTED_AT_ONCE = 2_000_000
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -101,7 +104,7 @@ def _count(lengths: tuple[int, ...], frequent: Broadcast | None = None):
         waiting: list[np.ndarray] = []
 
         def counted() -> pa.RecordBatch:
-            prints, n = np.unique(np.concatenate(waiting), return_counts=True)
+            prints, n = np.unique(np.concatenate(waiting) >> np.uint64(64 - PRINT_BITS), return_counts=True)
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(n)], ["print", "n"])
 
@@ -125,7 +128,7 @@ def _count(lengths: tuple[int, ...], frequent: Broadcast | None = None):
 
 def _bits(prints: DataFrame) -> np.ndarray:
     """The bit table of these fingerprints."""
-    cell = F.shiftrightunsigned("print", 64 - FILTER_BITS)
+    cell = F.shiftright("print", PRINT_BITS - FILTER_BITS)
     marks = F.expr("shiftleft(1L, cast(cell & 63 as int))")
     table = prints.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("at")).agg(F.bit_or(marks).alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
@@ -188,7 +191,8 @@ def frequent_phrases(docs: DataFrame, at_least: int = 30) -> DataFrame:
 
     def frequent(lengths: tuple[int, ...], pairs: Broadcast | None = None) -> np.ndarray:
         counts = texts.mapInArrow(_count(lengths, pairs), "print long, n long").groupBy("print").agg(F.sum("n").alias("n"))
-        return _bits(counts.where(F.col("n") >= at_least))
+        with freed_shuffles(docs.sparkSession):
+            return _bits(counts.where(F.col("n") >= at_least))
 
     short = frequent((1, 2))
     long = frequent((3, LONGEST), context.broadcast(short))
