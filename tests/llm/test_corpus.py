@@ -209,6 +209,17 @@ def test_models_on_held_out_rows(spark, data_root):
     assert found.selectExpr(right.format("predicted", "toxic")).first()[0] > 0.95
 
 
+def test_quality_needs_little_memory_for_many_short_texts():
+    import tracemalloc
+
+    data, offsets = np.frombuffer(b"Two words" * 10_000, np.uint8), np.arange(10_001) * 9
+    model = quality.QualityModel(np.ones((quality.GRAMS, len(quality.SHARES))), 0.0, 1.0, -3.0)
+    tracemalloc.start()
+    assert np.allclose(model.scores(data, offsets), model.scores(data[:9], offsets[:2]))
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
 def test_disguised_words_are_restored_with_their_borders(spark):
     # Made-up sentences; the insult stands for what the model has to find.
     plain = ["what a idiot", "you idiot", "what a good day", "you are a good friend", "that is an idiot", "are you there"] * 5

@@ -42,8 +42,9 @@ _KINDS = {
 }
 
 
-def shape_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each one- and two-shape n-gram stands in each text, and the words."""
+def shape_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The one- and two-shape n-grams that each text has: text, n-gram and how often it
+    stands there, in that order; and the words of every text."""
     starts, ends, first = word_spans(data, offsets)
     words = np.diff(first)
     text = np.repeat(np.arange(len(words)), words)
@@ -65,18 +66,15 @@ def shape_counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
         + (count("shout") > 0) * 16
         + (seen & (ends - starts > 7)) * 32
     )
-    out = np.bincount(text * SHAPES + shape, minlength=len(words) * SHAPES).reshape(len(words), SHAPES)
     pair = text[1:] == text[:-1]
-    pairs = (text[1:] * SHAPES + shape[:-1]) * SHAPES + shape[1:]
-    twos = np.bincount(pairs[pair], minlength=len(words) * SHAPES**2).reshape(len(words), SHAPES**2)
-    return np.hstack((out, twos)), words
+    pairs = text[1:] * GRAMS + SHAPES + shape[:-1] * SHAPES + shape[1:]
+    found, times = np.unique(np.concatenate((text * GRAMS + shape, pairs[pair])), return_counts=True)
+    return found // GRAMS, found % GRAMS, times, words
 
 
-def _indicators(counts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _indicators(text: np.ndarray, gram: np.ndarray, times: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of every n-gram that a text has: the text, the n-gram, and the highest share reached."""
-    text, gram = np.nonzero(counts)
-    share = counts[text, gram] / words[text]
-    return text, gram, np.searchsorted(SHARES, share, "left") - 1
+    return text, gram, np.searchsorted(SHARES, times / words[text], "left") - 1
 
 
 @dataclass
