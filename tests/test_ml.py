@@ -312,3 +312,19 @@ def test_variants_share_their_test_rows(spark, sf001):
         beta, *_ = np.linalg.lstsq(x, rows["med_house_val"].to_numpy(), rcond=None)
         rmse = np.sqrt(((test["med_house_val"] - z @ beta) ** 2).mean())
         assert got[name].train_rows == len(rows) and abs(got[name].test_rmse - rmse) < 1e-4, name
+
+
+def test_depths_of_one_tree_equal_separate_fits(spark, sf001):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    df = VectorAssembler(inputCols=housing.FEATURES, outputCol="features").transform(housing._complete(spark, sf001)).cache()
+    fit, valid = df.where("split = 'train'"), df.where("split = 'test'")
+
+    def tree(depth):
+        return DecisionTreeRegressor(labelCol="med_house_val", minInstancesPerNode=3, maxDepth=depth, maxBins=64, seed=0).fit(fit)
+
+    got = models.scores_by_depth(tree(30), valid, "med_house_val", 30)
+    for depth in (1, 2, 4, 7, 30):
+        scored = tree(depth).transform(valid).select(F.col("med_house_val").alias("label"), "prediction")
+        assert abs(got[depth - 1] - metrics.regression_metrics(scored).first().r2) < 1e-9, depth

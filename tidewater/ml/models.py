@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
@@ -23,6 +24,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 
 from tidewater.ml.metrics import regression_metrics
 from tidewater.operators.windows import running_totals
+from tidewater.session import run_dir
 
 CENSUS_NUMERIC = ["age", "schooling_num", "capital_gain", "capital_loss", "hours_per_week"]
 CENSUS_CATEGORICAL = ["workclass", "schooling", "marital_status", "occupation", "relationship", "sex", "native_country"]
@@ -231,24 +233,61 @@ def split_metrics(model, frames: dict[str, DataFrame], label: str) -> DataFrame:
     return out
 
 
+def scores_by_depth(tree, rows: DataFrame, label: str, deepest: int) -> list[float]:
+    """r2 on ``rows`` of a fitted tree that is cut off at depth 1, 2, ... ``deepest``.
+
+    Trees grow level by level, so a tree cut off at a depth is the one that a fit with this
+    greatest depth gives. Every node keeps the mean of its rows, which a cut one predicts;
+    one pass over the rows notes the error at each depth on the way down."""
+    spark, path = rows.sparkSession, run_dir(rows.sparkSession, "tree")
+    tree.save(path)
+    threshold = F.get("split.leftCategoriesOrThreshold", F.lit(0))
+    stored = spark.read.parquet(f"{path}/data").select("id", "prediction", "leftChild", "rightChild", "split.featureIndex", threshold.alias("threshold"))
+    # The model itself lives on the driver, so its table of nodes fits there too.
+    nodes = stored.orderBy("id").toArrow()
+    shared = spark.sparkContext.broadcast([nodes.column(c).to_numpy() for c in nodes.column_names[1:]])
+
+    def errors(batches):
+        prediction, left, right, feature, split = shared.value
+        found = np.zeros(deepest)
+        for batch in batches:
+            if batch.num_rows:
+                x = batch.column("x").flatten().to_numpy().reshape(batch.num_rows, -1)
+                y, at = batch.column("y").to_numpy(), np.zeros(batch.num_rows, np.int64)
+                for depth in range(deepest):
+                    below = np.where(x[np.arange(len(at)), feature[at]] <= split[at], left[at], right[at])
+                    at = np.where(left[at] < 0, at, below)
+                    found[depth] += ((y - prediction[at]) ** 2).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(deepest)), pa.array(found)], ["depth", "sse"])
+
+    narrow = rows.select(vector_to_array("features").alias("x"), F.col(label).cast("double").alias("y"))
+    sums = narrow.mapInArrow(errors, "depth long, sse double").groupBy("depth").agg(F.sum("sse").alias("sse")).orderBy("depth").collect()
+    total = rows.agg(F.var_pop(label) * F.count("*")).first()[0]
+    return [1 - r["sse"] / total for r in sums]
+
+
 def tree_sweep(fit: DataFrame, valid: DataFrame, cols: list[str], label: str, max_value: int = 40):
     """Validation r2 of regression trees for minimum leaf size 1..max at full depth,
     then depth 1..max with the best leaf size; first best wins. Depths beyond what
-    the trainer supports (30) are NULL. Fits run a few at a time."""
+    the trainer supports (30) are NULL. Fits run a few at a time; all depths are read
+    from one deep tree."""
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     fit_f, valid_f = assembler.transform(fit).cache(), assembler.transform(valid).cache()
     deepest = 30
 
-    def r2(leaf: int, depth: int) -> float:
-        tree = DecisionTreeRegressor(labelCol=label, minInstancesPerNode=leaf, maxDepth=depth, maxBins=64, seed=0)
-        pred = tree.fit(fit_f).transform(valid_f).select(F.col(label).alias("label"), "prediction")
+    def deep_tree(leaf: int):
+        return DecisionTreeRegressor(labelCol=label, minInstancesPerNode=leaf, maxDepth=deepest, maxBins=64, seed=0).fit(fit_f)
+
+    def r2(leaf: int) -> float:
+        pred = deep_tree(leaf).transform(valid_f).select(F.col(label).alias("label"), "prediction")
         return regression_metrics(pred).first()["r2"]
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
-        leaf_scores = list(pool.map(lambda v: r2(v, deepest), range(1, max_value + 1)))
-        best_leaf = 1 + int(np.argmax(leaf_scores))
-        depths = list(range(1, max_value + 1))
-        depth_scores = list(pool.map(lambda d: r2(best_leaf, d) if d <= deepest else None, depths))
+        leaf_scores = list(pool.map(r2, range(1, max_value + 1)))
+    best_leaf = 1 + int(np.argmax(leaf_scores))
+    depths = list(range(1, max_value + 1))
+    reached = scores_by_depth(deep_tree(best_leaf), valid_f, label, min(deepest, max_value))
+    depth_scores = reached + [None] * (max_value - len(reached))
     valid_depths = [(d, s) for d, s in zip(depths, depth_scores) if s is not None]
     best_depth = max(valid_depths, key=lambda t: (t[1], -t[0]))[0]
     rows = [("min_leaf", v, s, v == best_leaf) for v, s in zip(range(1, max_value + 1), leaf_scores)]
