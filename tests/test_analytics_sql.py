@@ -20,6 +20,7 @@ PAIRS = [
     (movies.rater_lifetime_days, movies.RATER_LIFETIME_DAYS_SQL),
     (movies.movie_genre_set, movies.MOVIE_GENRE_SET_SQL),
     (movies.similar_users, movies.SIMILAR_USERS_SQL),
+    (movies.film_recommendations, movies.FILM_RECOMMENDATIONS_SQL),
     (contacts.honorific_extract, contacts.HONORIFIC_SQL),
     (contacts.birth_date_parts, contacts.BIRTH_DATE_PARTS_SQL),
     (contacts.birth_date_valid, contacts.BIRTH_DATE_VALID_SQL),

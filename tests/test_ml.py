@@ -10,7 +10,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.ml import clustering, metrics, models, prep
+from tidewater.ml import clustering, metrics, models, prep, selection
 from tidewater.operators.windows import exact_quantiles, running_totals
 from tidewater.plans import census, housing
 
@@ -328,3 +328,52 @@ def test_depths_of_one_tree_equal_separate_fits(spark, sf001):
     for depth in (1, 2, 4, 7, 30):
         scored = tree(depth).transform(valid).select(F.col("med_house_val").alias("label"), "prediction")
         assert abs(got[depth - 1] - metrics.regression_metrics(scored).first().r2) < 1e-9, depth
+
+
+def _newton_logistic(x, y):
+    """Weights and intercept of logistic regression with an L2 penalty and C = 1, at full convergence."""
+    x = np.c_[x, np.ones(len(x))]
+    penalty = np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    w = np.zeros(x.shape[1])
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (p - y) + penalty @ w)
+    return w
+
+
+def test_selection_methods_compared(spark, sf001):
+    cols = selection.SELECTION_FEATURES
+    got = {r.method: r for r in census.feature_selection_compare(spark, sf001).collect()}
+    people = selection.census_selection_frame(spark.read.parquet(f"{sf001}/census_people.parquet")).toPandas().sort_values("person_id")
+    raw, y = people[cols].to_numpy(float), people["label"].to_numpy(float)
+    x = (raw - raw.mean(0)) / raw.std(0)
+    fold = np.zeros(len(y), int)
+    for cls in (0, 1):
+        fold[y == cls] = np.arange((y == cls).sum()) % 5
+
+    related = np.abs([np.corrcoef(c, y)[0, 1] for c in x.T])
+    assert got["none"].features == sorted(cols)
+    assert got["correlation"].features == sorted(c for c, r in zip(cols, related) if r >= 0.3)
+    assert got["variance"].features == sorted(c for c, v in zip(cols, raw.var(0)) if v > 1.2)
+    for method, job in [("anova", census.select_by_anova), ("l1", census.select_by_l1), ("importance", census.select_by_importance)]:
+        assert got[method].features == sorted(r.feature for r in job(spark, sf001).where("selected").collect())
+    assert len(got["anova"].features) == 5 and len(got["forward"].features) == 3
+
+    for row in got.values():
+        assert row.features_count == len(row.features)
+        if not row.features:
+            assert row.score is None
+            continue
+        own, hits = x[:, [cols.index(f) for f in row.features]], []
+        for k in range(5):
+            w = _newton_logistic(own[fold != k], y[fold != k])
+            hits.append(((own[fold == k] @ w[:-1] + w[-1] > 0) == y[fold == k]).mean())
+        assert abs(row.score - np.mean(hits)) <= 0.005, row
+    assert got["none"].score >= 0.74
+
+
+def test_constant_features_are_not_selected(spark):
+    rows = [(i, i % 2, float(i % 2) * 3 + i % 5, 7.0, "ab"[i % 2]) for i in range(60)]
+    df = spark.createDataFrame(rows, "person_id long, label int, useful double, constant double, income string")
+    kept = selection.by_l1(df, ["useful", "constant"]).where("selected").collect()
+    assert [r.feature for r in kept] == ["useful"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import array_mean, fahrenheit_to_celsius
 from tidewater.ml.images import quantize, ssim
-from tidewater.operators import aggregates, ranking, relational
+from tidewater.operators import aggregates, ranking, relational, similarity
 from tidewater.sources import files
 from tidewater.warehouse import ingest
 
@@ -203,3 +203,32 @@ def test_row_numbers_keep_every_row_of_a_wide_frame(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert tuple(got) == (300_000, 300_000, 1, 300_000)
+
+
+def test_recommendations_across_blocks(spark, monkeypatch):
+    """Many small blocks give what comparing every pair of users gives; odd ratings count for nothing."""
+    monkeypatch.setattr(similarity, "BLOCK_USERS", 5)
+    rng = random.Random(4)
+    rated = {(u, m): rng.choice([-1.0, 0.0, 0.5, 3.0, 5.0]) for u in range(40) for m in range(30) if m == 0 or rng.random() < 0.3}
+    rows = [(u, m, r, 10) for (u, m), r in rated.items()]
+    rows += [(u, 0, 4.5, 9) for u in range(5)]  # older, so not counted
+    rows += [(u, 31, bad, 11) for u, bad in enumerate([float("nan"), float("inf"), -float("inf"), None])]
+    rows += [(99, 31, 2.0, 1), (98, 3, 0.0, 1), (None, 3, 5.0, 1), (1, None, 5.0, 1)]
+    rated |= {(99, 31): 2.0, (98, 3): 0.0}
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long")
+    films = spark.createDataFrame([(m, f"film {m}") for m in range(1, 40)], "movie_id long, title string")
+
+    vectors = np.zeros((100, 40))
+    for (u, m), r in rated.items():
+        vectors[u, m] = r
+    norms = np.linalg.norm(vectors, axis=1)
+    want = []
+    for u in sorted({u for u, _ in rated}):
+        likes = {o: vectors[u] @ vectors[o] / (norms[u] * norms[o]) for o in range(100) if o != u and norms[u] * norms[o] > 0}
+        near = sorted((o for o in likes if round(likes[o], 9) > 0), key=lambda o: (-round(likes[o], 9), o))[:4]
+        scores = {m: round(sum(likes[o] * vectors[o, m] for o in near), 9) for m in range(1, 40) if (u, m) not in rated}
+        best = sorted((m for m in scores if scores[m] > 0), key=lambda m: (-scores[m], m))[:6]
+        want += [(u, k + 1, m, f"film {m}") for k, m in enumerate(best)]
+    got = similarity.recommend(ratings, films, neighbours=4, n=6)
+    assert sorted(tuple(r) for r in got.select("user_id", "rank", "movie_id", "title").collect()) == want
+    assert similarity.recommend(ratings.limit(0), films).count() == 0

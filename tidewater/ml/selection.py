@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidewater.ml import models
 from tidewater.ml.prep import standardize
 from tidewater.operators.aggregates import correlation_pairs, unpivot
+from tidewater.operators.relational import align_columns
 
 SELECTION_FEATURES = ["age", "schooling_num", "capital_gain", "capital_loss", "hours_per_week", "is_male", "is_married"]
 
@@ -78,9 +79,14 @@ def by_anova(df: DataFrame, cols: list[str], label: str, k: int = 5) -> DataFram
     return _rows(df.sparkSession, [(f, scores[f], f in chosen) for f in cols])
 
 
+def _scaled(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``<c>_z``: each column standardised over all rows, 0 where it is constant."""
+    return standardize(df, df, cols).fillna(0.0, [f"{c}_z" for c in cols])
+
+
 def by_l1(df: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0) -> DataFrame:
     """Non-zero coefficients of an L1 logistic model on features standardised over all rows."""
-    z = standardize(df, df, cols)
+    z = _scaled(df, cols)
     feats = VectorAssembler(inputCols=[f"{c}_z" for c in cols], outputCol="features").transform(z)
     model = models.logistic(reg_c, feats.count(), l1=True, label=label).fit(feats)
     coef = model.coefficients.toArray()
@@ -96,32 +102,64 @@ def by_importance(df: DataFrame, cols: list[str], label: str = "label", minimum:
     return _rows(df.sparkSession, [(f, float(v) / total, bool(v / total >= minimum)) for f, v in zip(cols, imp)])
 
 
+def subset_accuracy(folded: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0, folds: int = 5, l1: bool = False) -> float:
+    """Mean accuracy over the folds of ``folded`` of a logistic model on some of its columns."""
+
+    def make(train):
+        return models.logistic(reg_c, train.count(), l1=l1, label=label).fit(train).transform
+
+    data = VectorAssembler(inputCols=cols, outputCol="features").transform(folded)
+    accs = models.cross_validated_accuracy(data, make, folds, label)
+    return sum(a[3] for a in accs) / len(accs)
+
+
 def forward(df: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0, folds: int = 5, rounds: int | None = None) -> DataFrame:
     """Greedy forward selection by mean 5-fold accuracy of an L1 logistic model, up to
     half the features; folds as in stratified cross-validation."""
     rounds = rounds if rounds is not None else len(cols) // 2
-    z = standardize(df, df, cols)
+    z = _scaled(df, cols)
     z = models.stratified_folds(z, "person_id", label, folds).cache()
     chosen: list[str] = []
     out = []
-
-    def cv_accuracy(feature_set: list[str]) -> float:
-        assembler = VectorAssembler(inputCols=[f"{c}_z" for c in feature_set], outputCol="features")
-        data = assembler.transform(z)
-
-        def make(train):
-            model = models.logistic(reg_c, train.count(), l1=True, label=label).fit(train)
-            return model.transform
-
-        accs = models.cross_validated_accuracy(data, make, folds, label)
-        return sum(a[3] for a in accs) / len(accs)
-
     for r in range(1, rounds + 1):
         candidates = [c for c in cols if c not in chosen]
         with ThreadPoolExecutor(2) as pool:
-            scores = list(pool.map(lambda c: cv_accuracy(chosen + [c]), candidates))
+            sets = [[f"{f}_z" for f in [*chosen, c]] for c in candidates]
+            scores = list(pool.map(lambda s: subset_accuracy(z, s, label, reg_c, folds, l1=True), sets))
         best = max(range(len(candidates)), key=lambda i: (scores[i], -cols.index(candidates[i])))
         chosen.append(candidates[best])
         out.append((r, candidates[best], scores[best]))
     z.unpersist()
     return df.sparkSession.createDataFrame(out, "round int, feature string, accuracy double")
+
+
+def compare(df: DataFrame, cols: list[str], label: str, group: str, id_col: str = "person_id") -> DataFrame:
+    """Every way of selecting among ``cols``, and using all (``none``), by the mean five-fold
+    accuracy of one logistic model on the selected features. ``label`` is the 0/1 outcome and
+    ``group`` its class name, by which the variance test splits the rows.
+
+    Features are scaled over all rows (0 where constant) and lined up with the labels by id.
+    Methods that agree on the features share one fit. A method that selects nothing has no
+    score. One row per method: ``method``, ``features``, ``features_count``, ``score``."""
+    scaled = _scaled(df, cols).select(id_col, *[F.col(f"{c}_z").alias(c) for c in cols])
+    lined_up = align_columns(scaled, df.select(id_col, label), id_col)
+    folded = models.stratified_folds(lined_up, id_col, label).cache()
+    selections = {
+        "correlation": by_correlation(folded, cols, label),
+        "variance": by_variance(df, cols),
+        "anova": by_anova(df, cols, group),
+        "l1": by_l1(df, cols, label),
+        "importance": by_importance(df, cols, label),
+        "forward": forward(df, cols, label),
+    }
+    chosen = {"none": sorted(cols)}
+    for method, found in selections.items():
+        kept = found.where("selected") if "selected" in found.columns else found
+        chosen[method] = sorted(r["feature"] for r in kept.select("feature").collect())
+    scores: dict[tuple, float | None] = {(): None}
+    for features in chosen.values():
+        if tuple(features) not in scores:
+            scores[tuple(features)] = subset_accuracy(folded, features, label)
+    folded.unpersist()
+    rows = [(method, features, len(features), scores[tuple(features)]) for method, features in chosen.items()]
+    return df.sparkSession.createDataFrame(rows, "method string, features array<string>, features_count int, score double")

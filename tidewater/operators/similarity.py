@@ -1,10 +1,18 @@
-"""Nearest rating vector by cosine similarity."""
+"""Users with similar ratings by cosine similarity, and what they would recommend."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+
+BLOCK_USERS = 2000
+BLOCK_ITEMS = 1024
+PLACES = 9
+
 
 def latest_ratings(ratings: DataFrame, user="user_id", item="movie_id", value="rating", ts="rated_at") -> DataFrame:
     """One value per (user, item): the latest non-NULL rating, ties to the larger."""
@@ -60,3 +68,98 @@ def most_similar(ratings: DataFrame, probes: list[int], user="user_id", item="mo
         .cast("double")
         .alias("similarity"),
     )
+
+
+def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """Dot products of the users of two blocks, over a slice of their common items at a time."""
+    flat = []
+    for side in (left, right):
+        owner = np.repeat(np.arange(len(side)), side["items"].map(len))
+        flat.append((owner, np.concatenate(side["items"].to_list()), np.concatenate(side["ratings"].to_list())))
+    common = np.intersect1d(flat[0][1], flat[1][1])
+    out = np.zeros((len(left), len(right)))
+    for start in range(0, len(common), BLOCK_ITEMS):
+        items = common[start : start + BLOCK_ITEMS]
+        dense = []
+        for side, (owner, item, rating) in zip((left, right), flat):
+            at = np.minimum(np.searchsorted(items, item), len(items) - 1)
+            known = items[at] == item
+            matrix = np.zeros((len(side), len(items)))
+            matrix[owner[known], at[known]] = rating[known]
+            dense.append(matrix)
+        out += dense[0] @ dense[1].T
+    return out
+
+
+def nearest_users(vectors: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` other users with the highest cosine similarity above 0 of every user.
+
+    ``vectors`` has one row ``(user_id, movie_id, r)`` per user and item. Similarities are
+    compared after rounding to nine decimals, ties go to the smaller id. Returns
+    ``(user_id, neighbour, similarity)``.
+
+    Users are dealt into blocks of about ``BLOCK_USERS`` and every pair of blocks is one
+    matrix product, of which each user's best ``k`` leave the task. So an item that everybody
+    rated costs no more than another, and no pairs of its raters are ever written. The work
+    grows with the square of the number of users, as in any exact search."""
+
+    def best(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values("user_id")
+        low, high = (pair[pair["block"] == b] for b in (pair["low"].iloc[0], pair["high"].iloc[0]))
+        found = []
+        if len(low) and len(high):
+            dots = _dot_products(low, high)
+            cosine = dots / np.outer(low["norm"], high["norm"])
+            sides = [(low, high, cosine)]
+            if low["block"].iloc[0] != high["block"].iloc[0]:
+                sides.append((high, low, cosine.T))
+            for users, others, scores in sides:
+                ids, names = users["user_id"].to_numpy(), others["user_id"].to_numpy()
+                rounded = np.where(ids[:, None] == names, 0, np.round(scores, PLACES))
+                top = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+                row, column = np.nonzero(np.take_along_axis(rounded, top, 1) > 0)
+                other = top[row, column]
+                found.append(pd.DataFrame({"user_id": ids[row], "neighbour": names[other], "similarity": scores[row, other]}))
+        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "neighbour": [], "similarity": []})
+
+    users = vectors.where("r != 0").groupBy("user_id").agg(
+        F.collect_list("movie_id").alias("items"),
+        F.collect_list("r").alias("ratings"),
+        F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"),
+    )
+    blocks = -(-vectors.select("user_id").distinct().count() // BLOCK_USERS)
+    own = F.pmod(F.xxhash64("user_id"), F.lit(max(blocks, 1))).cast("int")
+    pairs = (
+        users.withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
+        .withColumn("low", F.least("block", "other"))
+        .withColumn("high", F.greatest("block", "other"))
+    )
+    near = pairs.groupBy("low", "high").applyInPandas(best, "user_id long, neighbour long, similarity double")
+    order = Window.partitionBy("user_id").orderBy(F.round("similarity", PLACES).desc(), "neighbour")
+    return near.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= k).drop("_at")
+
+
+def recommend(ratings: DataFrame, items: DataFrame, neighbours: int = 20, n: int = 10) -> DataFrame:
+    """For every user the ``n`` rows of ``items`` that they have not rated and that their
+    ``neighbours`` most similar users rated highest, as ``user_id``, ``rank``, ``score`` and
+    the columns of ``items``.
+
+    An item's score is the sum of similarity times rating over the neighbours who rated it;
+    only scores above 0 count, ties go to the smaller ``movie_id``. NULL, NaN and infinite
+    ratings are ignored, as are those without a user or an item, and of a user's ratings of an
+    item the latest counts. A user without neighbours gets no row. ``items`` has one row per
+    ``movie_id``."""
+    spark, path = ratings.sparkSession, run_dir(ratings.sparkSession, "rating-vectors")
+    finite = ratings.where(F.abs("rating") < float("inf")).dropna(subset=["user_id", "movie_id"])
+    latest_ratings(finite).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    near = nearest_users(vectors, neighbours)
+    liked = vectors.join(items.select("movie_id"), "movie_id").withColumnRenamed("user_id", "neighbour")
+    scores = near.join(liked, "neighbour").groupBy("user_id", "movie_id").agg(
+        F.round(F.sum(F.col("similarity") * F.col("r")), PLACES).alias("score")
+    )
+    new = scores.where("score > 0").join(vectors.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
+    top = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    return top.join(items, "movie_id")

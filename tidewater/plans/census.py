@@ -216,6 +216,12 @@ def select_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return selection.forward(selection.census_selection_frame(people), selection.SELECTION_FEATURES)
 
 
+def feature_selection_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six ways of selecting features for the income classifier, and using all, side by side."""
+    people = selection.census_selection_frame(_people(spark, tables_dir))
+    return selection.compare(people, selection.SELECTION_FEATURES, "label", "income")
+
+
 # Reference SQL (DuckDB).
 CLASS_COUNTS_SQL = """
 SELECT schooling AS value, count(*) FILTER (WHERE income = '<=50K') AS le_50k,

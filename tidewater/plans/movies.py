@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import acronym, year_in_text
 from tidewater.operators.aggregates import word_counts
 from tidewater.operators.ranking import rank_by_value, top_k
-from tidewater.operators.similarity import most_similar
+from tidewater.operators.similarity import most_similar, recommend
 from tidewater.session import prepare, read_table
 
 
@@ -98,6 +98,13 @@ def similar_users(spark: SparkSession, tables_dir: str, probes=(414,)) -> DataFr
     return most_similar(_ratings(spark, tables_dir), list(probes))
 
 
+def film_recommendations(spark: SparkSession, tables_dir: str, neighbours: int = 20, films: int = 10) -> DataFrame:
+    """Films that each user has not rated, best first, from what the users with the most
+    similar taste rated."""
+    found = recommend(_ratings(spark, tables_dir), _movies(spark, tables_dir), neighbours, films)
+    return found.select("user_id", "rank", "movie_id", "title", "score")
+
+
 def title_acronyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper-case first characters of the words of each title."""
     return _movies(spark, tables_dir).select("movie_id", acronym("title").alias("acronym"))
@@ -167,3 +174,26 @@ best AS (SELECT probe_user_id, arg_max(user_id, (sim, -user_id)) AS similar_user
          FROM cands GROUP BY probe_user_id)
 SELECT p.probe_user_id, b.similar_user_id, b.similarity FROM probe p LEFT JOIN best b USING (probe_user_id)
 """
+
+FILM_RECOMMENDATIONS_SQL = """
+WITH latest AS (
+  SELECT user_id, movie_id, arg_max(rating, (rated_at, rating)) AS r
+  FROM movie_ratings WHERE isfinite(rating) GROUP BY user_id, movie_id),
+norms AS (SELECT user_id, sqrt(sum(r * r)) AS norm FROM latest GROUP BY user_id HAVING sum(r * r) > 0),
+dots AS (
+  SELECT a.user_id, b.user_id AS neighbour, sum(a.r * b.r) AS dot
+  FROM latest a JOIN latest b ON a.movie_id = b.movie_id AND a.user_id <> b.user_id GROUP BY ALL),
+near AS (
+  SELECT d.user_id, neighbour, dot / (a.norm * b.norm) AS similarity
+  FROM dots d JOIN norms a ON a.user_id = d.user_id JOIN norms b ON b.user_id = neighbour
+  WHERE round(dot / (a.norm * b.norm), 9) > 0
+  QUALIFY row_number() OVER (PARTITION BY d.user_id ORDER BY round(similarity, 9) DESC, neighbour) <= 20),
+scores AS (
+  SELECT n.user_id, l.movie_id, round(sum(similarity * r), 9) AS score
+  FROM near n JOIN latest l ON l.user_id = n.neighbour GROUP BY ALL)
+SELECT s.user_id, CAST(row_number() OVER (PARTITION BY s.user_id ORDER BY score DESC, s.movie_id) AS INTEGER) AS rank,
+       s.movie_id, title, score
+FROM scores s JOIN movies USING (movie_id)
+WHERE score > 0 AND NOT EXISTS (FROM latest l WHERE l.user_id = s.user_id AND l.movie_id = s.movie_id)
+QUALIFY rank <= 10
+"""
