@@ -164,6 +164,7 @@ def test_token_files_and_packing_round_trip(spark, tmp_path, name):
     from tokenizers import Tokenizer
 
     path, rows = tokenizer_file(name), [*ODD[:-1], *[(10 + i, " ".join(words(i, 400)) + ". It's, so.") for i in range(12)]]
+    rows += [(40, "İzmir ΟΔΟΣ οδος ʹ Ωm naïve e\u0301te ԱԲԳ 你好 ſo ǅ straße"), (41, "İzmir naïve ǅ ʹa Ωm"), (42, "İstanbul")]
     tokenizer = Tokenizer.from_file(path)
     ids = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2]) for i, t in rows]
     assert [np.frombuffer(x, "<u2").tolist() for x in WordEncoder(path).encode([t for _, t in rows])] == [x[:-1] for _, x in ids]

@@ -9,24 +9,15 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
 import numpy as np
 
 MEMORY = 800_000
 #: A full stop or comma that closes a group of marks, which is encoded as one.
 _MARKS = re.compile(r"[.,](?<=(?:[^\w\s]|_)[.,])")
-_TOGETHER = 2000
-
-
-class _Known(dict):
-    """Ids by word; gives None for a new word and notes it in ``new``."""
-
-    def __init__(self, *args):
-        super().__init__(*args)
-        self.new: dict[str, None] = {}
-
-    def __missing__(self, word: str) -> None:
-        self.new[word] = None
+#: Latin, Greek and Cyrillic letters come before this one; every version of Unicode knows them.
+_LETTERS_END = "\u0530"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -55,7 +46,11 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         #: Whether a word's ids differ with the space before it.
         self.spaced = self._whole(["a b"]) != [self._whole(["a"])[0] + self._whole(["b"])[0]]
-        self.known = _Known({"": b""})
+        #: The character that stands for each byte of a letter, and of the space before a word.
+        letters = (" " if self.spaced else "") + "".join(c for c in map(chr, range(ord(_LETTERS_END))) if c.isalpha())
+        spelled = "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(letters))
+        self.spelling = dict(zip(letters.encode(), spelled))
+        self.known = {"": b""}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
@@ -80,44 +75,37 @@ class WordEncoder:
         return text.split(" ")
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: words of letters together in long texts, others alone."""
-        if len(self.known) > MEMORY:
-            self.known = _Known({"": b""})
-        words = [w for w in pieces if w.removeprefix(" ").isalpha()]
-        alone = [w for w in pieces if not w.removeprefix(" ").isalpha()]
-        for spaced in (True, False):
-            group = [w for w in words if (w[0] == " ") == spaced]
-            for k in range(0, len(group), _TOGETHER):
-                self._encode_together(group[k : k + _TOGETHER], "" if spaced else "\n", self.known)
-        self.known.update(zip(alone, self._whole(alone)))
-
-    def _encode_together(self, group: list[str], between: str, words: dict[str, bytes]) -> None:
-        found = self.tokenizer.encode(between.join(group), add_special_tokens=False)
-        numbers = np.array(found.word_ids)
-        starts = np.flatnonzero(np.diff(numbers, prepend=-1))
-        step = 2 if between and self.spaced else 1
-        if len(starts) != step * (len(group) - 1) + 1:  # normalisation has cut a word
-            words.update(zip(group, self._whole(group)))
-            return
-        ids, size = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize
-        ends = np.append(starts[1:], len(numbers)) * size
-        for word, a, b in zip(group, (starts[::step] * size).tolist(), ends[::step].tolist()):
-            words[word] = ids[a:b]
+        """Encode new pieces: words of common letters by the merges alone, others as texts."""
+        words, others = [], []
+        for w in pieces:
+            plain = w.removeprefix(" ").isalpha() and (w.isascii() or max(w) < _LETTERS_END)
+            (words if plain else others).append(w)
+        parts = self._spelled(words)
+        if parts is None:
+            words, others = [], pieces
+        else:
+            merge, code = self.tokenizer.model.tokenize, "H" if self.dtype.itemsize == 2 else "I"
+            for word, part in zip(words, parts):
+                self.known[word] = array(code, [t.id for t in merge(part)]).tobytes()
+        self.known.update(zip(others, self._whole(others)))
+
+    def _spelled(self, words: list[str]) -> list[str] | None:
+        """Words as the merges take them, with a character for each byte, or None where
+        normalisation has cut one."""
+        if not words:
+            return []
+        text = "\n".join(words)
+        if self.tokenizer.normalizer:
+            text = "\n".join(self.tokenizer.normalizer.normalize_str(text).split())
+            if text.count("\n") != len(words) - 1 or not text.replace("\n", "").isalpha():
+                return None
+        return text.encode().decode("latin-1").translate(self.spelling).split("\n")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian integers of ``dtype``; NULL is empty."""
+        if len(self.known) > MEMORY:
+            self.known = {"": b""}
         cut = [self._pieces(t or "") for t in texts]
-        known = self.known
-        found = [None if p is None else list(map(known.__getitem__, p)) for p in cut]
-        if known.new:
-            new, known.new = list(known.new), {}
-            self._learn(new)
-        out = []
-        for text, pieces, ids in zip(texts, cut, found):
-            if pieces is None:
-                out.append(self._whole([text or ""])[0])
-            elif None in ids:
-                out.append(b"".join([self.known[w] if x is None else x for w, x in zip(pieces, ids)]))
-            else:
-                out.append(b"".join(ids))
-        return out
+        self._learn(list(set().union(*filter(None, cut)).difference(self.known)))
+        ids = self.known.__getitem__
+        return [self._whole([t or ""])[0] if p is None else b"".join(map(ids, p)) for t, p in zip(texts, cut)]
