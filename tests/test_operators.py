@@ -232,3 +232,21 @@ def test_recommendations_across_blocks(spark, monkeypatch):
     got = similarity.recommend(ratings, films, neighbours=4, n=6)
     assert sorted(tuple(r) for r in got.select("user_id", "rank", "movie_id", "title").collect()) == want
     assert similarity.recommend(ratings.limit(0), films).count() == 0
+
+
+def test_best_products_equal_those_of_whole_matrices(spark, monkeypatch):
+    """Filled and nearly empty columns, over many blocks and small batches."""
+    for name, size in (("BLOCK_USERS", 20), ("BATCH_PRODUCTS", 50), ("BLOCK_ITEMS", 2), ("BLOCK_ROWS", 7), ("DENSE_SHARE", 0.2)):
+        monkeypatch.setattr(similarity, name, size)
+    rng = np.random.default_rng(1)
+    filled = np.r_[np.ones(5), np.full(60, 0.04)]
+    left, right = (rng.integers(-2, 6, (n, 65)) * (rng.random((n, 65)) < filled) for n in (50, 70))
+    frames = [spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in np.argwhere(m)], "id long, item long, value double") for m in (left, right)]
+    without = {(i, i) for i in range(50)}
+    scores = left @ right.T
+    want = {}
+    for i in range(50):
+        best = sorted((j for j in range(70) if scores[i, j] > 0 and (i, j) not in without), key=lambda j: (-scores[i, j], j))[:5]
+        want |= {(i, rank): (j, scores[i, j]) for rank, j in enumerate(best, 1)}
+    got = similarity.best_products(*frames, spark.createDataFrame(sorted(without), "id long, other long"), 5).collect()
+    assert {(r.id, r["rank"]): (r.other, r.score) for r in got} == want

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.session import run_dir
 
-BLOCK_USERS = 2000
+BLOCK_USERS = 4000
 BLOCK_ITEMS = 1024
+BLOCK_ROWS = 256
+BATCH_PRODUCTS = 1 << 21
+DENSE_SHARE = 0.02
 PLACES = 9
 
 
@@ -70,74 +73,109 @@ def most_similar(ratings: DataFrame, probes: list[int], user="user_id", item="mo
     )
 
 
-def _dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
-    """Dot products of the users of two blocks, over a slice of their common items at a time."""
-    flat = []
-    for side in (left, right):
-        owner = np.repeat(np.arange(len(side)), side["items"].map(len))
-        flat.append((owner, np.concatenate(side["items"].to_list()), np.concatenate(side["ratings"].to_list())))
-    common = np.intersect1d(flat[0][1], flat[1][1])
-    out = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), BLOCK_ITEMS):
-        items = common[start : start + BLOCK_ITEMS]
+def _product(left: tuple, right: tuple, shape: tuple[int, int]) -> np.ndarray:
+    """``left`` times ``right`` transposed, both as arrays of row, column and value.
+
+    A column that most rows fill is multiplied as part of a dense matrix; of the others only
+    the values that meet are."""
+    out = np.zeros(shape)
+    order = np.argsort(right[1], kind="stable")
+    other, ranked, weight = (a[order] for a in right)
+    columns, first, count = np.unique(ranked, return_index=True, return_counts=True)
+    here = np.isin(left[1], columns)
+    row, value, at = left[0][here], left[2][here], np.searchsorted(columns, left[1][here])
+    full = np.bincount(at, minlength=len(columns)) * count > DENSE_SHARE * out.size
+    hot, place = np.flatnonzero(full), np.repeat(np.arange(len(columns)), count)
+    for start in range(0, len(hot), BLOCK_ITEMS):
+        some = hot[start : start + BLOCK_ITEMS]
         dense = []
-        for side, (owner, item, rating) in zip((left, right), flat):
-            at = np.minimum(np.searchsorted(items, item), len(items) - 1)
-            known = items[at] == item
-            matrix = np.zeros((len(side), len(items)))
-            matrix[owner[known], at[known]] = rating[known]
+        for size, (r, c, v) in zip(shape, ((row, at, value), (other, place, weight))):
+            kept = np.isin(c, some)
+            matrix = np.zeros((size, len(some)))
+            np.add.at(matrix, (r[kept], np.searchsorted(some, c[kept])), v[kept])
             dense.append(matrix)
         out += dense[0] @ dense[1].T
+    row, value, at = row[~full[at]], value[~full[at]], at[~full[at]]
+    total = np.cumsum(count[at])
+    cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, BATCH_PRODUCTS), side="right")
+    for low, high in zip(cuts, [*cuts[1:], len(at)]):
+        n = count[at[low:high]]
+        which = np.repeat(np.arange(low, high), n)
+        met = np.arange(n.sum()) + np.repeat(first[at[low:high]] - np.cumsum(n) + n, n)
+        np.add.at(out.reshape(-1), row[which] * shape[1] + other[met], value[which] * weight[met])
     return out
 
 
+def _best_of_rows(scores: np.ndarray, k: int):
+    """Row and column of the ``k`` highest scores above 0 of every row, after rounding; ties
+    go to the earlier column."""
+    for start in range(0, len(scores), BLOCK_ROWS):
+        rounded = np.round(scores[start : start + BLOCK_ROWS], PLACES)
+        least = np.partition(rounded, -k, 1)[:, -k, None] if rounded.shape[1] > k else 0
+        row, column = np.nonzero((rounded >= least) & (rounded > 0))
+        order = np.lexsort((column, -rounded[row, column], row))
+        row, column = row[order], column[order]
+        top = np.arange(len(row)) - np.searchsorted(row, row) < k
+        yield row[top] + start, column[top]
+
+
+def best_products(left: DataFrame, right: DataFrame, without: DataFrame, k: int) -> DataFrame:
+    """For every ``id`` of ``left`` the ``k`` ids of ``right`` with the highest dot product
+    above 0, as ``id``, ``other``, ``score`` and ``rank``.
+
+    Both have one row ``(id, item, value)`` per value that is not 0. The pairs ``(id, other)``
+    of ``without`` take no part. Products are compared after rounding to nine decimals, ties
+    go to the smaller id.
+
+    Each side is dealt into blocks of about ``BLOCK_USERS`` ids and every pair of blocks is one
+    product of sparse matrices, of which the best ``k`` of each row leave the task. So pairs
+    are never written, whatever the number of ids that share an item."""
+
+    def best(pair: pa.Table) -> pa.Table:
+        side, first, second, value = (pair.column(c).to_numpy() for c in ("side", "first", "second", "value"))
+        ids, row = np.unique(first[side == 0], return_inverse=True)
+        others, column = np.unique(first[side == 1], return_inverse=True)
+        found = [(np.empty(0, int), np.empty(0, int))]
+        scores = np.zeros((len(ids), len(others)))
+        if scores.size:
+            scores = _product((row, second[side == 0], value[side == 0]), (column, second[side == 1], value[side == 1]), scores.shape)
+            a, b = first[side == 2], second[side == 2]
+            known = np.isin(a, ids) & np.isin(b, others)
+            scores[np.searchsorted(ids, a[known]), np.searchsorted(others, b[known])] = 0
+            found += _best_of_rows(scores, k)
+        row, column = (np.concatenate(f) for f in zip(*found))
+        return pa.table({"id": ids[row], "other": others[column], "score": scores[row, column]})
+
+    def block(name: str, blocks: int):
+        return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
+
+    def every(blocks: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    rows, columns = (max(1, -(-side.select("id").distinct().count() // BLOCK_USERS)) for side in (left, right))
+    parts = [
+        left.select(F.lit(0).alias("side"), F.col("id").alias("first"), F.col("item").alias("second"), "value", block("id", rows).alias("low"), every(columns).alias("high")),
+        right.select(F.lit(1), "id", "item", "value", every(rows), block("id", columns)),
+        without.select(F.lit(2), "id", "other", F.lit(0.0), block("id", rows), block("other", columns)),
+    ]
+    pairs = parts[0].union(parts[1]).union(parts[2]).groupBy("low", "high")
+    near = pairs.applyInArrow(best, "id long, other long, score double")
+    order = Window.partitionBy("id").orderBy(F.round("score", PLACES).desc(), "other")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def nearest_users(vectors: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` other users with the highest cosine similarity above 0 of every user.
 
     ``vectors`` has one row ``(user_id, movie_id, r)`` per user and item. Similarities are
     compared after rounding to nine decimals, ties go to the smaller id. Returns
-    ``(user_id, neighbour, similarity)``.
-
-    Users are dealt into blocks of about ``BLOCK_USERS`` and every pair of blocks is one
-    matrix product, of which each user's best ``k`` leave the task. So an item that everybody
-    rated costs no more than another, and no pairs of its raters are ever written. The work
-    grows with the square of the number of users, as in any exact search."""
-
-    def best(pair: pd.DataFrame) -> pd.DataFrame:
-        pair = pair.sort_values("user_id")
-        low, high = (pair[pair["block"] == b] for b in (pair["low"].iloc[0], pair["high"].iloc[0]))
-        found = []
-        if len(low) and len(high):
-            dots = _dot_products(low, high)
-            cosine = dots / np.outer(low["norm"], high["norm"])
-            sides = [(low, high, cosine)]
-            if low["block"].iloc[0] != high["block"].iloc[0]:
-                sides.append((high, low, cosine.T))
-            for users, others, scores in sides:
-                ids, names = users["user_id"].to_numpy(), others["user_id"].to_numpy()
-                rounded = np.where(ids[:, None] == names, 0, np.round(scores, PLACES))
-                top = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
-                row, column = np.nonzero(np.take_along_axis(rounded, top, 1) > 0)
-                other = top[row, column]
-                found.append(pd.DataFrame({"user_id": ids[row], "neighbour": names[other], "similarity": scores[row, other]}))
-        return pd.concat(found) if found else pd.DataFrame({"user_id": [], "neighbour": [], "similarity": []})
-
-    users = vectors.where("r != 0").groupBy("user_id").agg(
-        F.collect_list("movie_id").alias("items"),
-        F.collect_list("r").alias("ratings"),
-        F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"),
-    )
-    blocks = -(-vectors.select("user_id").distinct().count() // BLOCK_USERS)
-    own = F.pmod(F.xxhash64("user_id"), F.lit(max(blocks, 1))).cast("int")
-    pairs = (
-        users.withColumn("block", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1))))
-        .withColumn("low", F.least("block", "other"))
-        .withColumn("high", F.greatest("block", "other"))
-    )
-    near = pairs.groupBy("low", "high").applyInPandas(best, "user_id long, neighbour long, similarity double")
-    order = Window.partitionBy("user_id").orderBy(F.round("similarity", PLACES).desc(), "neighbour")
-    return near.withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= k).drop("_at")
+    ``(user_id, neighbour, similarity)``."""
+    rated = vectors.where("r != 0")
+    norms = rated.groupBy("user_id").agg(F.sqrt(F.sum(F.col("r") * F.col("r"))).alias("norm"))
+    scaled = rated.join(norms, "user_id").select(F.col("user_id").alias("id"), F.col("movie_id").alias("item"), (F.col("r") / F.col("norm")).alias("value"))
+    itself = norms.select(F.col("user_id").alias("id"), F.col("user_id").alias("other"))
+    near = best_products(scaled, scaled, itself, k)
+    return near.select(F.col("id").alias("user_id"), F.col("other").alias("neighbour"), F.col("score").alias("similarity"))
 
 
 def recommend(ratings: DataFrame, items: DataFrame, neighbours: int = 20, n: int = 10) -> DataFrame:
@@ -154,12 +192,12 @@ def recommend(ratings: DataFrame, items: DataFrame, neighbours: int = 20, n: int
     finite = ratings.where(F.abs("rating") < float("inf")).dropna(subset=["user_id", "movie_id"])
     latest_ratings(finite).write.parquet(path)
     vectors = spark.read.parquet(path)
-    near = nearest_users(vectors, neighbours)
-    liked = vectors.join(items.select("movie_id"), "movie_id").withColumnRenamed("user_id", "neighbour")
-    scores = near.join(liked, "neighbour").groupBy("user_id", "movie_id").agg(
-        F.round(F.sum(F.col("similarity") * F.col("r")), PLACES).alias("score")
-    )
-    new = scores.where("score > 0").join(vectors.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "movie_id")
-    top = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-    return top.join(items, "movie_id")
+    nearest_users(vectors, neighbours).write.parquet(f"{path}-near")
+    near = spark.read.parquet(f"{path}-near").select(F.col("user_id").alias("id"), F.col("neighbour").alias("item"), F.col("similarity").alias("value"))
+    # An item's score is the product of the user's similarities and the item's ratings.
+    liked = vectors.where("r != 0").join(items.select("movie_id"), "movie_id")
+    liked = liked.select(F.col("movie_id").alias("id"), F.col("user_id").alias("item"), F.col("r").alias("value"))
+    seen = vectors.select(F.col("user_id").alias("id"), F.col("movie_id").alias("other"))
+    top = best_products(near, liked, seen, n)
+    found = top.select(F.col("id").alias("user_id"), "rank", F.col("other").alias("movie_id"), F.round("score", PLACES).alias("score"))
+    return found.join(items, "movie_id")
