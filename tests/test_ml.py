@@ -341,6 +341,27 @@ def _newton_logistic(x, y):
     return w
 
 
+def test_models_of_all_subsets_share_their_passes(spark):
+    """Accuracies of converged fits, from a handful of jobs for 30 models."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(0, 1, (600, 3))
+    y = (x @ [1.5, -1.0, 0.0] + rng.logistic(0, 1, 600) > 0.3).astype(int)
+    fold = np.arange(600) % 5
+    rows = [(*map(float, r), int(c), int(k) + 1) for r, c, k in zip(x, y, fold)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, label int, fold int").cache()
+    subsets = [["a"], ["b"], ["c"], ["a", "b"], ["c", "a"], ["a", "b", "c"]]
+    spark.sparkContext.setJobGroup("subsets", "subset accuracies")
+    got = models.subset_accuracies(df, subsets)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("subsets")) <= 15
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    for cols, accuracy in zip(subsets, got):
+        own, hits = x[:, ["abc".index(c) for c in cols]], []
+        for k in range(5):
+            w = _newton_logistic(own[fold != k], y[fold != k])
+            hits.append(((own[fold == k] @ w[:-1] + w[-1] > 0) == y[fold == k]).mean())
+        assert abs(accuracy - np.mean(hits)) < 1e-9, cols
+
+
 def test_selection_methods_compared(spark, sf001):
     cols = selection.SELECTION_FEATURES
     got = {r.method: r for r in census.feature_selection_compare(spark, sf001).collect()}

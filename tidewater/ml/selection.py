@@ -3,8 +3,6 @@ returns the chosen order)."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -102,17 +100,6 @@ def by_importance(df: DataFrame, cols: list[str], label: str = "label", minimum:
     return _rows(df.sparkSession, [(f, float(v) / total, bool(v / total >= minimum)) for f, v in zip(cols, imp)])
 
 
-def subset_accuracy(folded: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0, folds: int = 5, l1: bool = False) -> float:
-    """Mean accuracy over the folds of ``folded`` of a logistic model on some of its columns."""
-
-    def make(train):
-        return models.logistic(reg_c, train.count(), l1=l1, label=label).fit(train).transform
-
-    data = VectorAssembler(inputCols=cols, outputCol="features").transform(folded)
-    accs = models.cross_validated_accuracy(data, make, folds, label)
-    return sum(a[3] for a in accs) / len(accs)
-
-
 def forward(df: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0, folds: int = 5, rounds: int | None = None) -> DataFrame:
     """Greedy forward selection by mean 5-fold accuracy of an L1 logistic model, up to
     half the features; folds as in stratified cross-validation."""
@@ -123,9 +110,8 @@ def forward(df: DataFrame, cols: list[str], label: str = "label", reg_c: float =
     out = []
     for r in range(1, rounds + 1):
         candidates = [c for c in cols if c not in chosen]
-        with ThreadPoolExecutor(2) as pool:
-            sets = [[f"{f}_z" for f in [*chosen, c]] for c in candidates]
-            scores = list(pool.map(lambda s: subset_accuracy(z, s, label, reg_c, folds, l1=True), sets))
+        sets = [[f"{f}_z" for f in [*chosen, c]] for c in candidates]
+        scores = models.subset_accuracies(z, sets, label, reg_c, folds, l1=True)
         best = max(range(len(candidates)), key=lambda i: (scores[i], -cols.index(candidates[i])))
         chosen.append(candidates[best])
         out.append((r, candidates[best], scores[best]))
@@ -156,10 +142,8 @@ def compare(df: DataFrame, cols: list[str], label: str, group: str, id_col: str
     for method, found in selections.items():
         kept = found.where("selected") if "selected" in found.columns else found
         chosen[method] = sorted(r["feature"] for r in kept.select("feature").collect())
-    scores: dict[tuple, float | None] = {(): None}
-    for features in chosen.values():
-        if tuple(features) not in scores:
-            scores[tuple(features)] = subset_accuracy(folded, features, label)
+    distinct = sorted({tuple(features) for features in chosen.values() if features})
+    scores = {(): None, **dict(zip(distinct, models.subset_accuracies(folded, [list(d) for d in distinct], label)))}
     folded.unpersist()
     rows = [(method, features, len(features), scores[tuple(features)]) for method, features in chosen.items()]
     return df.sparkSession.createDataFrame(rows, "method string, features array<string>, features_count int, score double")
