@@ -398,3 +398,17 @@ def test_constant_features_are_not_selected(spark):
     df = spark.createDataFrame(rows, "person_id long, label int, useful double, constant double, income string")
     kept = selection.by_l1(df, ["useful", "constant"]).where("selected").collect()
     assert [r.feature for r in kept] == ["useful"]
+
+
+def test_forward_selection_takes_the_telling_features_first(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(0, 1, (800, 4))
+    y = (x @ [0.0, 1.2, 0.0, 3.0] + rng.logistic(0, 0.3, 800) > 0).astype(int)
+    rows = [(i, int(c), *map(float, r)) for i, (r, c) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "person_id long, label int, a double, b double, c double, d double")
+    spark.sparkContext.setJobGroup("forward", "forward selection")
+    got = selection.forward(df, ["a", "b", "c", "d"]).collect()
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("forward"))
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    assert [(r.round, r.feature) for r in got] == [(1, "d"), (2, "b")] and got[0].accuracy < got[1].accuracy
+    assert jobs <= 60
