@@ -161,6 +161,24 @@ def test_kmeans_and_ward_acceptance(spark, sf001):
     assert np.all(own <= d.min(1) * (1 + 1e-6) + 1e-12)
 
 
+def test_all_kmeans_runs_rest_in_shared_passes(spark, sf001):
+    """Each k ends where no block has a nearer centre, with a job a step for all runs."""
+    spark.sparkContext.setJobGroup("kmeans", "k-means of all sizes")
+    rows = housing.housing_kmeans(spark, sf001)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("kmeans")) <= 150
+    spark.sparkContext.setJobGroup("other", "other jobs")
+    points = housing._cluster_points(spark, sf001, housing.CLUSTER_COLUMNS).toPandas().set_index("block_id")
+    found = rows.toPandas()
+    assert len(found) == 4 * len(points)
+    for k, part in found.groupby("k"):
+        x, labels = points.loc[part["block_id"]].to_numpy(), part["cluster"].to_numpy()
+        assert set(labels) <= set(range(k))
+        centres = np.array([x[labels == c].mean(0) for c in np.unique(labels)])
+        away = ((x[:, None] - centres) ** 2).sum(-1)
+        own = away[np.arange(len(x)), np.searchsorted(np.unique(labels), labels)]
+        assert (own <= away.min(1) * (1 + 1e-6) + 1e-12).all(), k
+
+
 def _dbscan_brute(points, eps, min_samples):
     ids = [p[0] for p in points]
     xy = np.array([[p[1], p[2]] for p in points])
