@@ -10,7 +10,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidewater.ml import clustering, metrics, models, prep, selection
+from tidewater.ml import clustering, metrics, models, prep, selection, trees
 from tidewater.operators.windows import exact_quantiles, running_totals
 from tidewater.plans import census, housing
 
@@ -430,3 +430,22 @@ def test_forward_selection_takes_the_telling_features_first(spark):
     spark.sparkContext.setJobGroup("other", "other jobs")
     assert [(r.round, r.feature) for r in got] == [(1, "d"), (2, "b")] and got[0].accuracy < got[1].accuracy
     assert jobs <= 60
+
+
+def test_trees_of_all_leaf_sizes_grow_together_as_single_fits_do(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.random((1500, 3))
+    y = np.sin(6 * x[:, 0]) + x[:, 1] * x[:, 2] + rng.normal(0, 0.2, len(x))
+    df = spark.createDataFrame([(*map(float, r), float(v), i % 4 == 0) for i, (r, v) in enumerate(zip(x, y))], "a double, b double, c double, y double, held boolean")
+    fit, held = df.where("not held").cache(), df.where("held").cache()
+    fits, fit_one = [], models.DecisionTreeRegressor.fit
+    monkeypatch.setattr(models.DecisionTreeRegressor, "fit", lambda self, rows: fits.append(1) or fit_one(self, rows))
+    monkeypatch.setattr(trees, "NODE_CELLS", 400)  # so that large nodes are split too
+    rows, leaf, depth = models.tree_sweep(fit, held, ["a", "b", "c"], "y")
+    assert len(fits) == 1 and len(rows) == 80
+    scores = {(p, v): s for p, v, s, _ in rows}
+    assert abs(scores["min_leaf", leaf] - scores["max_depth", 30]) < 1e-6
+    for size in (8, 40):
+        model = models.fit_tree(fit, ["a", "b", "c"], "y", size, 30)
+        alone = models.split_metrics(model, {"held": held}, "y").first()["r2"]
+        assert abs(scores["min_leaf", size] - alone) < 1e-6
