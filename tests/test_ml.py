@@ -449,3 +449,17 @@ def test_trees_of_all_leaf_sizes_grow_together_as_single_fits_do(spark, monkeypa
         model = models.fit_tree(fit, ["a", "b", "c"], "y", size, 30)
         alone = models.split_metrics(model, {"held": held}, "y").first()["r2"]
         assert abs(scores["min_leaf", size] - alone) < 1e-6
+
+
+def test_kmeans_needs_few_passes_to_come_to_rest(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.random((4000, 2))
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(x)], "id long, a double, b double").cache()
+    monkeypatch.setattr(clustering, "BORDER_POINTS", 800)
+    passes, move = [], clustering._move_to_means
+    monkeypatch.setattr(clustering, "_move_to_means", lambda *a: passes.append(1) or move(*a))
+    centres, cost = clustering.kmeans_by_size(points, ["a", "b"], [8], seeds=(0,))[8]
+    away = ((x[:, None] - centres) ** 2).sum(2)
+    means = np.array([x[away.argmin(1) == c].mean(0) for c in range(8)])
+    assert np.abs(means - centres).max() < 1e-9 and abs(away.min(1).sum() - cost) < 1e-6
+    assert len(passes) <= 15
