@@ -463,3 +463,17 @@ def test_kmeans_needs_few_passes_to_come_to_rest(spark, monkeypatch):
     means = np.array([x[away.argmin(1) == c].mean(0) for c in range(8)])
     assert np.abs(means - centres).max() < 1e-9 and abs(away.min(1).sum() - cost) < 1e-6
     assert len(passes) <= 15
+
+
+def test_forward_selection_reads_few_rows_in_few_tasks(spark, monkeypatch):
+    rows = [(i, float(i % 7), float(i % 3), i % 2) for i in range(200)]
+    df = spark.createDataFrame(rows, "person_id long, a double, b double, label int")
+    tasks, score = [], models.subset_accuracies
+    monkeypatch.setattr(models, "subset_accuracies", lambda z, *a, **k: tasks.append(z.rdd.getNumPartitions()) or score(z, *a, **k))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert selection.forward(df, ["a", "b"]).count() == 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert max(tasks) <= 20

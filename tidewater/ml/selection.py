@@ -3,6 +3,8 @@ returns the chosen order)."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from tidewater.operators.aggregates import correlation_pairs, unpivot
 from tidewater.operators.relational import align_columns
 
 SELECTION_FEATURES = ["age", "schooling_num", "capital_gain", "capital_loss", "hours_per_week", "is_male", "is_married"]
+TASK_ROWS = 1_000_000
 
 
 def census_selection_frame(people: DataFrame) -> DataFrame:
@@ -82,6 +85,12 @@ def _scaled(df: DataFrame, cols: list[str]) -> DataFrame:
     return standardize(df, df, cols).fillna(0.0, [f"{c}_z" for c in cols])
 
 
+def _in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in as few partitions as keep all cores busy with at most ``TASK_ROWS`` rows each:
+    fits read it dozens of times, and every task costs time of its own."""
+    return df.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS)))
+
+
 def by_l1(df: DataFrame, cols: list[str], label: str = "label", reg_c: float = 1.0) -> DataFrame:
     """Non-zero coefficients of an L1 logistic model on features standardised over all rows."""
     z = _scaled(df, cols)
@@ -105,7 +114,8 @@ def forward(df: DataFrame, cols: list[str], label: str = "label", reg_c: float =
     half the features; folds as in stratified cross-validation."""
     rounds = rounds if rounds is not None else len(cols) // 2
     z = _scaled(df, cols)
-    z = models.stratified_folds(z, "person_id", label, folds).cache()
+    z = models.stratified_folds(z, "person_id", label, folds).select("fold", label, *[f"{c}_z" for c in cols])
+    z = _in_few_tasks(z, df.count()).cache()
     chosen: list[str] = []
     out = []
     for r in range(1, rounds + 1):
@@ -129,7 +139,7 @@ def compare(df: DataFrame, cols: list[str], label: str, group: str, id_col: str
     score. One row per method: ``method``, ``features``, ``features_count``, ``score``."""
     scaled = _scaled(df, cols).select(id_col, *[F.col(f"{c}_z").alias(c) for c in cols])
     lined_up = align_columns(scaled, df.select(id_col, label), id_col)
-    folded = models.stratified_folds(lined_up, id_col, label).cache()
+    folded = _in_few_tasks(models.stratified_folds(lined_up, id_col, label), df.count()).cache()
     selections = {
         "correlation": by_correlation(folded, cols, label),
         "variance": by_variance(df, cols),
