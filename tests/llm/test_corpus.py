@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +15,7 @@ from tidewater.llm import (
     character_models, decontaminate, language, line_rules, near_dedup, packing, quality, repeated_spans, token_files, toxicity, url_rules,
 )
 from tidewater.llm.tokenization import WordEncoder, tokenizer_file
+from tidewater.session import shared_dir
 
 ODD = [(None, None), (1, ""), (1, ""), (2, "one"), (None, "\n \n"), (3, "é á  b\t<|endoftext|> c. d,"), (4, "x" * 300_000)]
 SCHEMA = "doc_id long, text string, key string, row int, lang string, source string"
@@ -159,6 +162,23 @@ def test_long_texts_repeat_nothing_at_the_borders_of_their_parts(spark):
     assert {r.doc_id: [tuple(s) for s in r.spans] for r in found} == {2: [(part - 300, part + 500)], 3: [(0, 800)]}
 
 
+def test_removing_repeats_leaves_no_suffixes_or_shuffle_files_on_the_disks(spark):
+    def files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        shuffles = {blocks.apply(i).getName() for i in range(blocks.size())}
+        return {f for f in shuffles if f.startswith("shuffle_")}, {f for f in os.listdir(shared_dir(spark)) if f.startswith("suffixes")}
+
+    same = " ".join(words(9, 80))
+    docs = frame(spark, [(i, " ".join(words(70 + i, 30)) + same) for i in range(4)])
+    shuffles, suffixes = files()
+    repeated_spans.without_repeats(docs, min_bytes=200)  # stores what it found
+    for _ in range(50):  # Spark removes the files in the background
+        if files()[0] <= shuffles:
+            break
+        time.sleep(0.1)
+    assert files()[0] <= shuffles and files()[1] == suffixes
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_files_and_packing_round_trip(spark, tmp_path, name):
     from tokenizers import Tokenizer
