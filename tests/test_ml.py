@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.ml import clustering, metrics, models, prep, selection, trees
@@ -433,16 +434,18 @@ def test_forward_selection_takes_the_telling_features_first(spark):
 
 
 def test_trees_of_all_leaf_sizes_grow_together_as_single_fits_do(spark, monkeypatch):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
     rng = np.random.default_rng(4)
     x = rng.random((1500, 3))
     y = np.sin(6 * x[:, 0]) + x[:, 1] * x[:, 2] + rng.normal(0, 0.2, len(x))
     df = spark.createDataFrame([(*map(float, r), float(v), i % 4 == 0) for i, (r, v) in enumerate(zip(x, y))], "a double, b double, c double, y double, held boolean")
     fit, held = df.where("not held").cache(), df.where("held").cache()
-    fits, fit_one = [], models.DecisionTreeRegressor.fit
-    monkeypatch.setattr(models.DecisionTreeRegressor, "fit", lambda self, rows: fits.append(1) or fit_one(self, rows))
+    fits, fit_one = [], DecisionTreeRegressor.fit
+    monkeypatch.setattr(DecisionTreeRegressor, "fit", lambda self, rows: fits.append(1) or fit_one(self, rows))
     monkeypatch.setattr(trees, "NODE_CELLS", 400)  # so that large nodes are split too
     rows, leaf, depth = models.tree_sweep(fit, held, ["a", "b", "c"], "y")
-    assert len(fits) == 1 and len(rows) == 80
+    assert len(fits) == 0 and len(rows) == 80
     scores = {(p, v): s for p, v, s, _ in rows}
     assert abs(scores["min_leaf", leaf] - scores["max_depth", 30]) < 1e-6
     for size in (8, 40):
@@ -451,6 +454,26 @@ def test_trees_of_all_leaf_sizes_grow_together_as_single_fits_do(spark, monkeypa
         assert abs(scores["min_leaf", size] - alone) < 1e-6
 
 
+@pytest.mark.parametrize("node_cells, leaf, depth", [(20_000, 5, 30), (300, 5, 30), (300, 5, 2), (1, 12, 4)])
+def test_a_grown_tree_predicts_and_reads_like_one_of_spark(spark, monkeypatch, node_cells, leaf, depth):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    monkeypatch.setattr(trees, "NODE_CELLS", node_cells)
+    rng = np.random.default_rng(6)
+    x = rng.random((1500, 3))
+    y = np.sin(6 * x[:, 0]) + x[:, 1] * x[:, 2] + rng.normal(0, 0.2, len(x))
+    df = spark.createDataFrame([(i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y))], "id long, a double, b double, c double, y double")
+    df = VectorAssembler(inputCols=["a", "b", "c"], outputCol="features").transform(df).cache()
+    fit = df.where("id % 4 > 0")
+    grown = models.fit_tree(fit, ["a", "b", "c"], "y", leaf, depth)
+    alone = DecisionTreeRegressor(labelCol="y", minInstancesPerNode=leaf, maxDepth=depth, maxBins=64, seed=0).fit(fit)
+    got, wanted = ({r.id: r.prediction for r in m.transform(df.unionAll(df.limit(9))).collect()} for m in (grown, alone))
+    assert got.keys() == wanted.keys() and max(abs(got[i] - wanted[i]) for i in got) < 1e-9
+    lines = [x for x in alone.toDebugString.splitlines()[1:] if x.strip().startswith(("If", "Else")) and len(x) - len(x.lstrip()) <= 3]
+    assert models.top_levels(grown).splitlines() == lines and len(lines) == 6
+
+
 def test_kmeans_needs_few_passes_to_come_to_rest(spark, monkeypatch):
     rng = np.random.default_rng(5)
     x = rng.random((4000, 2))
