@@ -250,3 +250,24 @@ def test_best_products_equal_those_of_whole_matrices(spark, monkeypatch):
         want |= {(i, rank): (j, scores[i, j]) for rank, j in enumerate(best, 1)}
     got = similarity.best_products(*frames, spark.createDataFrame(sorted(without), "id long, other long"), 5).collect()
     assert {(r.id, r["rank"]): (r.other, r.score) for r in got} == want
+
+
+def test_products_of_a_table_with_itself(spark, monkeypatch):
+    """One product a pair of blocks gives both what two give, from half the rows."""
+    monkeypatch.setattr(similarity, "BLOCK_USERS", 7)
+    rng = np.random.default_rng(6)
+    rows = [(i, j, float(rng.integers(-2, 6))) for i in range(40) for j in range(40) if rng.random() < 0.2]
+    table = spark.createDataFrame(rows, "id long, item long, value double").where("value != 0").persist()
+    without = spark.createDataFrame([(i, (i * k) % 40) for i in range(40) for k in (1, 3)], "id long, other long")
+    for only_new in (False, True):
+        once, twice = (similarity.best_products(table, right, without, 4, only_new) for right in (table, table.select("*")))
+        assert sorted(once.collect()) == sorted(twice.collect()) != []
+    plans = [str(found._jdf.queryExecution().optimizedPlan().toString()) for found in (once, twice)]
+    assert [plan.count("Generate") for plan in plans] == [1, 2]
+
+
+def test_few_rows_are_copied_to_blocks(monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_USERS", 4000)
+    assert similarity._blocks((0, 0), (0, 0)) == (1, 1)
+    assert similarity._blocks((3000, 60_000), (20_000, 200_000)) == (1, 4)
+    assert similarity._blocks((20_000, 200_000), (3000, 60_000)) == (4, 1)

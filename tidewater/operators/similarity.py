@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -119,32 +121,57 @@ def _best_of_rows(scores: np.ndarray, k: int):
         yield row[top] + start, column[top]
 
 
-def best_products(left: DataFrame, right: DataFrame, without: DataFrame, k: int) -> DataFrame:
+def _blocks(left: tuple[int, int], right: tuple[int, int]) -> tuple[int, int]:
+    """Into how many blocks to deal two sides of so many ids and rows: two blocks hold at most
+    twice ``BLOCK_USERS`` ids, and as few rows as possible are copied."""
+    found = []
+    for rows in range(1, 4 * -(-left[0] // BLOCK_USERS) + 2):
+        room = 2 * BLOCK_USERS - -(-left[0] // rows)
+        if room > 0:
+            columns = max(1, -(-right[0] // room))
+            found.append((left[1] * columns + right[1] * rows, rows, columns))
+    return min(found)[1:]
+
+
+def best_products(left: DataFrame, right: DataFrame, without: DataFrame, k: int, only_new: bool = False) -> DataFrame:
     """For every ``id`` of ``left`` the ``k`` ids of ``right`` with the highest dot product
     above 0, as ``id``, ``other``, ``score`` and ``rank``.
 
     Both have one row ``(id, item, value)`` per value that is not 0. The pairs ``(id, other)``
-    of ``without`` take no part. Products are compared after rounding to nine decimals, ties
-    go to the smaller id.
+    of ``without`` take no part, nor with ``only_new`` do ids of ``right`` that have the left id
+    among their items. Products are compared after rounding to nine decimals, ties go to the
+    smaller id.
 
     Each side is dealt into blocks of about ``BLOCK_USERS`` ids and every pair of blocks is one
     product of sparse matrices, of which the best ``k`` of each row leave the task. So pairs
-    are never written, whatever the number of ids that share an item."""
+    are never written, whatever the number of ids that share an item. Where ``right`` is
+    ``left``, a product serves the ids of both blocks, so half the pairs of blocks suffice."""
+    same = right is left
 
     def best(pair: pa.Table) -> pa.Table:
         side, first, second, value = (pair.column(c).to_numpy() for c in ("side", "first", "second", "value"))
-        ids, row = np.unique(first[side == 0], return_inverse=True)
-        others, column = np.unique(first[side == 1], return_inverse=True)
-        found = [(np.empty(0, int), np.empty(0, int))]
-        scores = np.zeros((len(ids), len(others)))
-        if scores.size:
-            scores = _product((row, second[side == 0], value[side == 0]), (column, second[side == 1], value[side == 1]), scores.shape)
-            a, b = first[side == 2], second[side == 2]
+        one_block = same and pair.column("low")[0] == pair.column("high")[0]
+        rows, columns = side == 0, side == (0 if one_block else 1)
+        ids, row = np.unique(first[rows], return_inverse=True)
+        others, column = np.unique(first[columns], return_inverse=True)
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+
+        def choose(ids: np.ndarray, others: np.ndarray, scores: np.ndarray, right_rows: np.ndarray, left_out: np.ndarray) -> None:
+            a, b = first[left_out], second[left_out]
+            if only_new:
+                a, b = np.append(a, second[right_rows]), np.append(b, first[right_rows])
             known = np.isin(a, ids) & np.isin(b, others)
-            scores[np.searchsorted(ids, a[known]), np.searchsorted(others, b[known])] = 0
-            found += _best_of_rows(scores, k)
-        row, column = (np.concatenate(f) for f in zip(*found))
-        return pa.table({"id": ids[row], "other": others[column], "score": scores[row, column]})
+            at = np.searchsorted(ids, a[known]), np.searchsorted(others, b[known])
+            before, scores[at] = scores[at], 0
+            found.extend((ids[r], others[c], scores[r, c]) for r, c in _best_of_rows(scores, k))
+            scores[at] = before
+
+        if len(ids) and len(others):
+            scores = _product((row, second[rows], value[rows]), (column, second[columns], value[columns]), (len(ids), len(others)))
+            choose(ids, others, scores, columns, side == 2)
+            if same and not one_block:
+                choose(others, ids, scores.T, rows, side == 3)
+        return pa.table(dict(zip(("id", "other", "score"), map(np.concatenate, zip(*found)))))
 
     def block(name: str, blocks: int):
         return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
@@ -152,14 +179,28 @@ def best_products(left: DataFrame, right: DataFrame, without: DataFrame, k: int)
     def every(blocks: int):
         return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
-    rows, columns = (max(1, -(-side.select("id").distinct().count() // BLOCK_USERS)) for side in (left, right))
-    parts = [
-        left.select(F.lit(0).alias("side"), F.col("id").alias("first"), F.col("item").alias("second"), "value", block("id", rows).alias("low"), every(columns).alias("high")),
-        right.select(F.lit(1), "id", "item", "value", every(rows), block("id", columns)),
-        without.select(F.lit(2), "id", "other", F.lit(0.0), block("id", rows), block("other", columns)),
-    ]
-    pairs = parts[0].union(parts[1]).union(parts[2]).groupBy("low", "high")
-    near = pairs.applyInArrow(best, "id long, other long, score double")
+    def size(values: DataFrame) -> tuple[int, int]:
+        return tuple(values.groupBy("id").count().agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first())
+
+    if same:
+        blocks = max(1, -(-size(left)[0] // BLOCK_USERS))
+        own, other = F.col("own"), F.col("beside")
+        place = [F.least(own, other).alias("low"), F.greatest(own, other).alias("high")]
+        dealt = left.select("*", block("id", blocks).alias("own"), every(blocks).alias("beside"))
+        known = without.select("*", block("id", blocks).alias("own"), block("other", blocks).alias("beside"))
+        # The smaller block gives the rows of a product, the larger one its columns.
+        parts = [
+            dealt.select((own > other).cast("int").alias("side"), F.col("id").alias("first"), F.col("item").alias("second"), "value", *place),
+            known.select((own > other).cast("int") + 2, "id", "other", F.lit(0.0), *place),
+        ]
+    else:
+        rows, columns = _blocks(size(left), size(right))
+        parts = [
+            left.select(F.lit(0).alias("side"), F.col("id").alias("first"), F.col("item").alias("second"), "value", block("id", rows).alias("low"), every(columns).alias("high")),
+            right.select(F.lit(1), "id", "item", "value", every(rows), block("id", columns)),
+            without.select(F.lit(2), "id", "other", F.lit(0.0), block("id", rows), block("other", columns)),
+        ]
+    near = reduce(DataFrame.union, parts).groupBy("low", "high").applyInArrow(best, "id long, other long, score double")
     order = Window.partitionBy("id").orderBy(F.round("score", PLACES).desc(), "other")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -197,7 +238,8 @@ def recommend(ratings: DataFrame, items: DataFrame, neighbours: int = 20, n: int
     # An item's score is the product of the user's similarities and the item's ratings.
     liked = vectors.where("r != 0").join(items.select("movie_id"), "movie_id")
     liked = liked.select(F.col("movie_id").alias("id"), F.col("user_id").alias("item"), F.col("r").alias("value"))
-    seen = vectors.select(F.col("user_id").alias("id"), F.col("movie_id").alias("other"))
-    top = best_products(near, liked, seen, n)
+    # All other ratings are among the liked, by which a user's own items are known.
+    seen = vectors.where("r = 0").select(F.col("user_id").alias("id"), F.col("movie_id").alias("other"))
+    top = best_products(near, liked, seen, n, only_new=True)
     found = top.select(F.col("id").alias("user_id"), "rank", F.col("other").alias("movie_id"), F.round("score", PLACES).alias("score"))
     return found.join(items, "movie_id")
